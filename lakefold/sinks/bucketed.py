@@ -7,6 +7,8 @@ buckets are first written to a staging folder named after the batch, then
 published with dynamic partition overwrite, which replaces exactly the
 buckets present in the staged rows and leaves every other bucket's files
 untouched.  A bucket that loses its last row is replaced by an empty file.
+The same publish serves any partition column, such as the file groups of a
+copy-on-write table.
 """
 
 from __future__ import annotations
@@ -48,26 +50,40 @@ def bucket_filter(buckets: Iterable[int | None]) -> F.Column:
     return cond
 
 
-def publish_buckets(spark: SparkSession, rows: DataFrame, table_path: str,
-                    staging_path: str, impacted: Iterable[int | None]) -> list:
-    """Replace the ``impacted`` buckets of a table with ``rows``.
+def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
+                       staging_path: str, impacted: DataFrame, column: str) -> list:
+    """Replace the ``impacted`` partitions (one-column frame of ``column``
+    values) of a table with ``rows``, which hold their complete new content.
 
-    ``rows`` carries the bucket column and holds the complete new content of
-    every impacted bucket.  Returns the buckets that became empty.
+    Rows are staged first, then published with dynamic partition overwrite,
+    which replaces exactly the partitions present in the staged rows and
+    keeps every other partition's files.  Partitions left with no row are
+    replaced by an empty file.  Returns those emptied partition values.
     """
-    impacted = list(impacted)
     schema = rows.schema
-    _write_partitioned(rows, staging_path, "overwrite", "static")
+    (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
+     .parquet(staging_path))
     staged = spark.read.schema(schema).parquet(staging_path)
-    _write_partitioned(staged, table_path, "overwrite", "dynamic")
-    present = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-    emptied = [b for b in impacted if b not in present]
-    data_schema = staged.drop(BUCKET).schema
-    for b in emptied:
-        folder = f"{table_path}/{BUCKET}={DEFAULT_PARTITION if b is None else b}"
+    (staged.hint("rebalance", column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_path))
+    present = staged.select(column).distinct()
+    emptied = [r[0] for r in impacted.select(column).distinct()
+               .join(present, impacted[column].eqNullSafe(present[column]), "left_anti")
+               .collect()]
+    data_schema = staged.drop(column).schema
+    for value in emptied:
+        folder = f"{table_path}/{column}={DEFAULT_PARTITION if value is None else value}"
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
     return emptied
 
 
+def publish_buckets(spark: SparkSession, rows: DataFrame, table_path: str,
+                    staging_path: str, impacted: Iterable[int | None]) -> list:
+    """Replace the ``impacted`` buckets of a table with ``rows`` (which carry the
+    bucket column).  Returns the buckets that became empty."""
+    values = spark.createDataFrame([(b,) for b in impacted], f"{BUCKET} int")
+    return publish_partitions(spark, rows, table_path, staging_path, values, BUCKET)
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
