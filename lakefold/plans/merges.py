@@ -103,3 +103,20 @@ def accounts_merge_keep_unmatched_deletes(spark: SparkSession, raw_dir: str) ->
     """Account merge in compatibility mode: a delete of an unknown id inserts its row."""
     return run_merge(spark, raw_dir, BANK_ACCOUNTS, "accounts_merge_compat",
                      unmatched_delete="insert")
+
+
+def merge_new_changes(spark: SparkSession, spec: TableSpec, table_path: str,
+                      available: DataFrame, work: str) -> dict | None:
+    """Apply only the change files not yet consumed, by the saved position.
+
+    The position is the greatest file name recorded after the last
+    successful publish; a run with no newer file writes nothing.  A run that
+    fails before recording progress is simply run again.
+    """
+    from lakefold.sinks.progress import last_consumed
+
+    position = last_consumed(spark, f"{work}/progress", spec.name)
+    batch = available if position is None else available.where(F.col(SRC_FILE) > F.lit(position))
+    if batch.isEmpty():
+        return None
+    return merge_batch(spark, spec, table_path, batch, work)
