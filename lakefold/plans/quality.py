@@ -13,6 +13,13 @@ from lakefold.sources.raw import read_changes
 from lakefold.spec import BANK_ACCOUNTS, CUSTOMERS, ROW_IN_FILE, SRC_FILE, TRANSACTIONS
 
 
+def money_sum(col) -> F.Column:
+    """Sum of money held as double, added exactly as decimals so the result does
+    not depend on the order partitions are combined in."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,10)")).cast("double")
+
+
 def current_tables(spark: SparkSession, raw_dir: str, names=("customers", "bank_accounts",
                                                               "transactions")) -> dict:
     """Run the merge of each named table once and return the published tables."""
@@ -113,7 +120,7 @@ def customer_account_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
                  .join(txn_per_account, "account_number")
                  .groupBy("customer_id").agg(F.sum("_txns").alias("transactions")))
     per_customer = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("balance").alias("total_balance"))
+        F.count(F.lit(1)).alias("accounts"), money_sum("balance").alias("total_balance"))
     return (t["customers"].select("id")
             .join(per_customer, F.col("id") == F.col("customer_id"), "left").drop("customer_id")
             .join(acct_txns, F.col("id") == F.col("customer_id"), "left")
@@ -126,17 +133,18 @@ def account_net_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deposits, withdrawals and net flow per account over current transactions."""
     txns = current_tables(spark, raw_dir, ("transactions",))["transactions"]
     kind = F.lower(F.trim("type"))
-    dep = F.sum(F.when(kind == "deposit", F.col("amount")))
-    wd = F.sum(F.when(kind == "withdrawal", F.col("amount")))
+    dep = money_sum(F.when(kind == "deposit", F.col("amount")))
+    wd = money_sum(F.when(kind == "withdrawal", F.col("amount")))
     out = txns.where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
         F.coalesce(dep, F.lit(0.0)).alias("deposits"),
         F.coalesce(wd, F.lit(0.0)).alias("withdrawals"), F.count(F.lit(1)).alias("txns"))
-    return out.select("account_number", "deposits", "withdrawals",
-                      (F.col("deposits") - F.col("withdrawals")).alias("net"), "txns")
+    net = (F.col("deposits").cast("decimal(38,10)")
+           - F.col("withdrawals").cast("decimal(38,10)")).cast("double")
+    return out.select("account_number", "deposits", "withdrawals", net.alias("net"), "txns")
 
 
 def transactions_daily_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Transaction count and amount per day and type over current transactions."""
     txns = current_tables(spark, raw_dir, ("transactions",))["transactions"]
     return txns.groupBy(F.to_date("date").alias("day"), "type").agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("txns"), money_sum("amount").alias("amount"))

@@ -1,22 +1,15 @@
 """Reference SQL statements that state what some jobs return.
 
-Each ``.sql`` file here is a plain SQL statement over the raw tables, named
-for what it computes; the tests run it in DuckDB and compare with the job.
+Each ``.sql`` file here is one plain SQL statement over the raw tables
+(registered as views under their table names), named for what it computes.
+The tests run them in DuckDB and compare the rows with the Spark jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Job name -> SQL file (without .sql) stating its result.
-STATEMENTS = {
-    "accounts_merge": "current_accounts",
-}
-
 
 def read_sql(name: str) -> str:
+    """The text of ``<name>.sql`` in this folder."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def statements() -> dict[str, str]:
-    return {job: read_sql(name) for job, name in STATEMENTS.items()}
