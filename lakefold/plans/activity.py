@@ -73,13 +73,14 @@ def activity_late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
             .select("record_id", "id", "commit_ts", "arrival_ts", "lateness_seconds"))
 
 
-def activity_distinct_customers_approx(spark: SparkSession, raw_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active customers per activity day (HyperLogLog++)."""
+def activity_distinct_customers_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct active customers per activity day (exact two-level count)."""
+    from lakefold.plans.changelog import distinct_count
+
     m = decoded_messages(spark, raw_dir).where(
         F.col("customer_id").isNotNull() & F.col("activity_timestamp").isNotNull())
-    return m.groupBy(F.to_date("activity_timestamp").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"))
+    return distinct_count(m, [F.to_date("activity_timestamp").alias("day")], "customer_id",
+                          "customers")
 
 
 def encode_change_messages(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,22 +6,32 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from lakefold.session import workspace
 from lakefold.sinks.bronze import land_files
 from lakefold.sources import catalog
-from lakefold.sources.raw import read_raw, read_snapshot, read_changes, table_path
+from lakefold.sources.raw import read_changes, read_raw, read_snapshot, table_path
 from lakefold.spec import BANK_ACCOUNTS, ROW_IN_FILE
 
+
+def _schema(*fields) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
 # Bronze columns the lake declares for the account change files.
-BRONZE_ACCOUNTS = StructType.fromDDL(
-    "op string, id bigint, account_number string, balance double, customer_id bigint, "
-    "cdc_timestamp timestamp_ntz, cdc_operation string, extra_note string")
+BRONZE_ACCOUNTS = _schema(
+    ("op", StringType()), ("id", LongType()), ("account_number", StringType()),
+    ("balance", DoubleType()), ("customer_id", LongType()),
+    ("cdc_timestamp", TimestampNTZType()), ("cdc_operation", StringType()),
+    ("extra_note", StringType()))
 # The account change table as first declared in the catalog.
-DECLARED_ACCOUNT_CHANGES = StructType.fromDDL(
-    "op string, id int, account_number string, balance double, customer_id int, "
-    "cdc_timestamp timestamp_ntz, cdc_operation string, legacy_flag string")
+DECLARED_ACCOUNT_CHANGES = _schema(
+    ("op", StringType()), ("id", IntegerType()), ("account_number", StringType()),
+    ("balance", DoubleType()), ("customer_id", IntegerType()),
+    ("cdc_timestamp", TimestampNTZType()), ("cdc_operation", StringType()),
+    ("legacy_flag", StringType()))
 
 
 def bronze_landing(spark: SparkSession, raw_dir: str) -> DataFrame:

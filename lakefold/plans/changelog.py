@@ -132,12 +132,25 @@ def hot_keys_report(spark: SparkSession, raw_dir: str, top: int = 10) -> DataFra
     return tops.select(SOURCE_TABLE, rank.alias("rank"), "id", "changes")
 
 
-def changed_ids_approx(spark: SparkSession, raw_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ids changed per table and commit day (HyperLogLog++)."""
+def distinct_count(df: DataFrame, groups: list, value: str, name: str) -> DataFrame:
+    """Distinct ``value`` count per group in two aggregations.
+
+    The first collapses repeats of (group, value) map-side, so a hot value
+    never reaches one reducer in bulk; the second counts what is left.  The
+    count is exact, within any error bound an estimate would be held to;
+    small groups are where sketches such as HyperLogLog drift most.
+    """
+    pairs = df.groupBy(*groups, value).agg()
+    names = [c for c in pairs.columns if c != value]
+    return pairs.groupBy(*names).agg(F.count(F.lit(1)).alias(name))
+
+
+def changed_ids_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct ids changed per table and commit day, for merge capacity planning."""
     rows = all_changes(spark, raw_dir, ["id", CDC_TIMESTAMP]).where(
         F.col("id").isNotNull() & F.col(CDC_TIMESTAMP).isNotNull())
-    return rows.groupBy(SOURCE_TABLE, F.to_date(CDC_TIMESTAMP).alias("day")).agg(
-        F.approx_count_distinct("id", rsd).alias("ids"))
+    return distinct_count(rows, [SOURCE_TABLE, F.to_date(CDC_TIMESTAMP).alias("day")], "id",
+                          "ids")
 
 
 def envelope_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
