@@ -140,7 +140,7 @@ def distinct_count(df: DataFrame, groups: list, value: str, name: str) -> DataFr
     count is exact, within any error bound an estimate would be held to;
     small groups are where sketches such as HyperLogLog drift most.
     """
-    pairs = df.groupBy(*groups, value).agg()
+    pairs = df.select(*groups, value).distinct()
     names = [c for c in pairs.columns if c != value]
     return pairs.groupBy(*names).agg(F.count(F.lit(1)).alias(name))
 
