@@ -66,8 +66,8 @@ def activity_log_current(spark: SparkSession, raw_dir: str) -> DataFrame:
 def activity_late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Records that reached the lake more than ten minutes after their commit."""
     m = decoded_messages(spark, raw_dir).where(F.col("commit_ts").isNotNull())
-    lateness = (F.unix_micros(F.col("arrival_ts").cast("timestamp"))
-                - F.unix_micros(F.col("commit_ts").cast("timestamp"))) / F.lit(1_000_000.0)
+    lateness = F.timestamp_diff("MICROSECOND", F.col("commit_ts"),
+                                F.col("arrival_ts")) / F.lit(1_000_000.0)
     return (m.withColumn("lateness_seconds", lateness)
             .where(F.col("lateness_seconds") > LATE_AFTER_SECONDS)
             .select("record_id", "id", "commit_ts", "arrival_ts", "lateness_seconds"))

@@ -104,8 +104,8 @@ def replication_lag_percentiles(spark: SparkSession, raw_dir: str,
     rows = drop_copies(all_changes(spark, raw_dir, [SRC_FILE, ROW_IN_FILE, CDC_TIMESTAMP,
                                                      DMS_TIMESTAMP]),
                        [SOURCE_TABLE, SRC_FILE, ROW_IN_FILE]).where(F.col(CDC_TIMESTAMP).isNotNull())
-    lag = (F.unix_micros(F.col(DMS_TIMESTAMP).cast("timestamp"))
-           - F.unix_micros(F.col(CDC_TIMESTAMP).cast("timestamp"))) / F.lit(1_000_000.0)
+    lag = F.timestamp_diff("MICROSECOND", F.col(CDC_TIMESTAMP),
+                           F.col(DMS_TIMESTAMP)) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
     return (rows.groupBy(SOURCE_TABLE, F.to_date(DMS_TIMESTAMP).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
