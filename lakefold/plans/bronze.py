@@ -41,7 +41,8 @@ def bronze_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
     rows = (read_snapshot(spark, raw_dir, BANK_ACCOUNTS)
             .unionByName(read_changes(spark, raw_dir, BANK_ACCOUNTS), allowMissingColumns=True))
     land_files(spark, rows, root, f"{work}/_staging")
-    landed = spark.read.option("mergeSchema", "true").parquet(f"{root}/public/bank_accounts")
+    # Snapshot and change files differ in columns; read them all with the union.
+    landed = spark.read.schema(rows.schema).parquet(f"{root}/public/bank_accounts")
     name = F.concat(F.lit("public/bank_accounts/"), F.col("_metadata.file_name"))
     return landed.groupBy(name.alias("file_name")).agg(
         F.countDistinct(ROW_IN_FILE).alias("rows"))

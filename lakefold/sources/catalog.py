@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,11 +15,12 @@ def register_external(spark: SparkSession, name: str, location: str,
 
     ``location`` may be a folder or a single landed file.
     """
-    local = location[len("file:"):] if location.startswith("file:") else location
+    from lakefold.sources import fs
+
     options = {}
-    if os.path.isfile(local):
-        options["pathGlobFilter"] = os.path.basename(local)
-        location = os.path.dirname(location)
+    if fs.is_file(spark, location):
+        location, file_name = location.rstrip("/").rsplit("/", 1)
+        options["pathGlobFilter"] = file_name
     spark.catalog.createTable(name, path=location, source="parquet", schema=schema, **options)
     return spark.table(name)
 

@@ -26,6 +26,32 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files matching a glob pattern, in one listing call."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath) or []
+    return [s.getPath().toString() for s in found if s.isFile()]
+
+
+def make_dirs(spark: SparkSession, folders) -> None:
+    for folder in folders:
+        fs, hpath = _fs_and_path(spark, folder)
+        fs.mkdirs(hpath)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file whose target folder exists; fails loudly if it cannot."""
+    jvm = spark.sparkContext._jvm
+    fs, src = _fs_and_path(spark, source)
+    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Names of the files directly in ``folder`` (one listing call)."""
     fs, hpath = _fs_and_path(spark, folder)

@@ -47,20 +47,19 @@ def stream_changes(spark: SparkSession, root: str, spec: TableSpec,
     reader = spark.readStream.schema(spec.change_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return stream_files(reader, root, spec.changes_table)
+    return stream_files(spark, reader, root, spec.changes_table)
 
 
-def stream_files(reader, root: str, table: str) -> DataFrame:
+def stream_files(spark: SparkSession, reader, root: str, table: str) -> DataFrame:
     """Stream one table's files from ``root``.
 
     A folder named ``<table>.parquet`` is streamed as a whole; a single
     file of that name is picked out of its parent folder by name, since the
     streaming file source lists folders, not files.
     """
-    import os
+    from lakefold.sources import fs
 
     path = table_path(root, table)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    if fs.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
     return reader.parquet(path)

@@ -24,7 +24,7 @@ def read_record_stream(spark: SparkSession, raw_dir: str,
     reader = spark.readStream.schema(ACTIVITY_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return stream_files(reader, raw_dir, RECORDS)
+    return stream_files(spark, reader, raw_dir, RECORDS)
 
 
 def deliver(stream: DataFrame, output: str, checkpoint: str,
@@ -33,6 +33,9 @@ def deliver(stream: DataFrame, output: str, checkpoint: str,
     hour = F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("arrival_hour")
     flagged = rec.transform_records(stream.withColumn("arrival_hour", hour), hook,
                                     keep=("arrival_hour",))
+    # One task per hour folder keeps files few and lets every core write.
+    tasks = stream.sparkSession.sparkContext.defaultParallelism
+    flagged = flagged.repartition(tasks, "arrival_hour")
     query = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .partitionBy("arrival_hour").trigger(availableNow=True).start(output))
     query.awaitTermination()
