@@ -37,10 +37,17 @@ def null_violations(df: DataFrame, table: str, key: str, columns: Sequence[str])
 
 def dangling_references(child: DataFrame, parent: DataFrame, child_table: str, child_key: str,
                         fk: str, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent value."""
+    """Child rows whose non-NULL reference matches no parent value.
+
+    Distinct references are checked first: a reference shared by a large
+    share of the children (a house account) is collapsed map-side to one
+    row before any shuffle, and only the references found dangling, usually
+    few, are joined back to the child rows.
+    """
+    refs = child.select(F.col(fk).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     parents = parent.select(F.col(parent_col).alias("_ref")).where(F.col("_ref").isNotNull())
-    return (child.where(F.col(fk).isNotNull())
-            .join(parents, F.col(fk) == F.col("_ref"), "left_anti")
+    dangling = refs.join(parents, "_ref", "left_anti")
+    return (child.join(dangling, F.col(fk) == F.col("_ref"), "left_semi")
             .select(F.lit(child_table).alias("child_table"), F.col(child_key).alias("child_id"),
                     F.col(fk).cast("string").alias("ref_value")))
 

@@ -42,9 +42,15 @@ def reference_dedup_with_ties(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, raw_dir: str, rows: int = 20) -> DataFrame:
-    """The lowest ids of the compacted account batch with their winning change."""
+    """The lowest ids of the compacted account batch with their winning change.
+
+    The batch is handed to Spark SQL as a named relation; ``ORDER BY ... LIMIT``
+    plans as a distributed top-k, so no task sorts the whole batch.
+    """
     latest = latest_change_per_key(spark, raw_dir)
-    return latest.orderBy("id").limit(rows).select("id", CDC_OPERATION, "balance", CDC_TIMESTAMP)
+    return spark.sql(
+        "SELECT id, cdc_operation, balance, cdc_timestamp FROM {batch} "
+        "ORDER BY id LIMIT {rows}", batch=latest, rows=int(rows))
 
 
 def quarantine_invalid_changes(spark: SparkSession, raw_dir: str) -> DataFrame:

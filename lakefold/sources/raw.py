@@ -63,3 +63,13 @@ def stream_files(spark: SparkSession, reader, root: str, table: str) -> DataFram
     if fs.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def read_full_load_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The full-load snapshot files (``LOAD*.parquet``) of one bronze table folder."""
+    return spark.read.schema(schema).option("pathGlobFilter", "LOAD*.parquet").parquet(folder)
+
+
+def read_change_files(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+    """An explicit, frozen list of change files, read with the declared schema."""
+    return spark.read.schema(schema).parquet(*files)
