@@ -18,7 +18,7 @@ from lakefold.operators.compaction import invalid_changes, latest_changes, valid
 from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
 from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
-from lakefold.sinks.progress import record_progress
+from lakefold.sinks.progress import observed, record_progress
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CUSTOMERS, SRC_FILE, TIME_ORDER,
                            TRANSACTIONS, TableSpec)
@@ -41,7 +41,8 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     keys = list(spec.keys)
     batch_dir = f"{work}/batches/{batch_id}"
 
-    invalid_changes(changes, keys).write.mode("overwrite").parquet(
+    watched, batch_stats = observed(changes)
+    invalid_changes(watched, keys).write.mode("overwrite").parquet(
         f"{work}/quarantine/{spec.name}/batch={batch_id}")
 
     # The compacted batch is written once and reused for the bucket
@@ -66,10 +67,9 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     merged = merged.withColumn(BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     emptied = publish_buckets(spark, merged, table_path, f"{batch_dir}/staged", impacted)
 
-    stats = changes.agg(F.count(F.lit(1)).alias("rows"), F.max(SRC_FILE).alias("last"),
-                        F.countDistinct(SRC_FILE).alias("files")).first()
-    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last"],
-                    stats["files"], stats["rows"])
+    stats = batch_stats.get
+    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
+                    stats["rows"])
     return {"batch_id": batch_id, "impacted": impacted, "emptied": emptied,
             "change_rows": stats["rows"]}
 

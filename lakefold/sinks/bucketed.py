@@ -64,8 +64,10 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
     (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
      .parquet(staging_path))
     staged = spark.read.schema(schema).parquet(staging_path)
-    (staged.hint("rebalance", column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_path))
+    # Staged files are already laid out per partition, so publishing them
+    # needs no second shuffle.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path))
     present = staged.select(column).distinct()
     emptied = [r[0] for r in impacted.select(column).distinct()
                .join(present, impacted[column].eqNullSafe(present[column]), "left_anti")

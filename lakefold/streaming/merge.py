@@ -18,7 +18,7 @@ from lakefold.functions.buckets import BUCKET, bucket
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.session import workspace
 from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
-from lakefold.sinks.progress import record_progress
+from lakefold.sinks.progress import observed, record_progress
 from lakefold.sources.raw import read_snapshot, stream_changes
 from lakefold.spec import BANK_ACCOUNTS, CDC_OPERATION, SRC_FILE, TIME_ORDER, TableSpec
 
@@ -42,7 +42,8 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
                           changes: DataFrame, work: str, batch_id: str) -> dict:
     keys = list(spec.keys)
     batch_dir = f"{work}/epochs/{batch_id}"
-    invalid_changes(changes, keys).write.mode("overwrite").parquet(
+    watched, batch_stats = observed(changes)
+    invalid_changes(watched, keys).write.mode("overwrite").parquet(
         f"{work}/quarantine/epoch={batch_id}")
     latest_changes(valid_changes(changes, keys), keys, TIME_ORDER).select(
         *spec.columns, _version().alias(VERSION),
@@ -69,10 +70,9 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
     rows = kept.unionByName(applied).withColumn(
         BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     publish_buckets(spark, rows, table_path, f"{batch_dir}/staged", impacted)
-    stats = changes.agg(F.count(F.lit(1)).alias("n"), F.max(SRC_FILE).alias("last"),
-                        F.countDistinct(SRC_FILE).alias("files")).first()
-    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last"],
-                    stats["files"], stats["n"])
+    stats = batch_stats.get
+    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
+                    stats["rows"])
     return {"batch_id": batch_id, "impacted": impacted}
 
 
