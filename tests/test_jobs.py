@@ -104,3 +104,59 @@ def test_external_table_exposes_declared_columns(spark, odd_dir):
     assert table.columns[-1] == "extra_note"
     assert table.where("extra_note is not null").count() == 0
     assert table.count() == read_raw(spark, odd_dir, "acct_changes").count()
+
+
+def test_encoded_messages_parse_to_the_stored_row(spark, odd_dir):
+    import json
+
+    from lakefold.operators.compaction import drop_copies
+
+    rows = {(r.src_file, r.row_in_file): r for r in
+            drop_copies(read_changes(spark, odd_dir, BANK_ACCOUNTS)).where("id is not null").collect()}
+    got = activity.encode_change_messages(spark, odd_dir).collect()
+    assert len(got) == len(rows)
+    for m in got:
+        r = rows[(m.src_file, m.row_in_file)]
+        msg = json.loads(m.message)
+        assert msg["data"] == {"id": r.id, "account_number": r.account_number,
+                               "balance": r.balance, "customer_id": r.customer_id}
+        ts = None if r.cdc_timestamp is None else r.cdc_timestamp.strftime("%Y-%m-%dT%H:%M:%S.%f")
+        assert msg["metadata"] == {"schema": "public", "table": "bank_accounts",
+                                   "operation": r.cdc_operation, "timestamp": ts}
+
+
+def test_bucket_reports_match_python(spark, odd_dir):
+    from test_operators import bucket_by_hand
+
+    def b(c):
+        return None if c is None else bucket_by_hand(c)
+
+    old = {r.id: r.customer_id for r in read_raw(spark, odd_dir, "acct_snapshot").collect()}
+    new = {r.id: r for r in merges.accounts_merge(spark, odd_dir).collect()}
+    layout = {r.bucket: r.rows for r in changelog.layout_report(spark, odd_dir).collect()}
+    expected_layout = {}
+    for r in new.values():
+        expected_layout[b(r.customer_id)] = expected_layout.get(b(r.customer_id), 0) + 1
+    assert layout == expected_layout
+
+    from lakefold.plans import history
+    moves = {r.id: (r.old_bucket, r.new_bucket) for r in
+             history.account_owner_moves(spark, odd_dir).collect()}
+    assert moves == {i: (b(old[i]), b(new[i].customer_id)) for i in old
+                     if i in new and old[i] != new[i].customer_id}
+
+    snap = {r.id: r for r in read_raw(spark, odd_dir, "acct_snapshot").collect()}
+    changed = {i for i in set(snap) | set(new)
+               if i not in snap or i not in new
+               or (snap[i].account_number, snap[i].balance, snap[i].customer_id)
+               != (new[i].account_number, new[i].balance, new[i].customer_id)}
+    touched = {b(snap[i].customer_id) for i in changed if i in snap} | {
+        b(new[i].customer_id) for i in changed if i in new}
+    before, after = {}, {}
+    for r in snap.values():
+        before[b(r.customer_id)] = before.get(b(r.customer_id), 0) + 1
+    for r in new.values():
+        after[b(r.customer_id)] = after.get(b(r.customer_id), 0) + 1
+    got = {r.bucket: (r.rows_before, r.rows_after) for r in
+           history.impacted_buckets(spark, odd_dir).collect()}
+    assert got == {t: (before.get(t, 0), after.get(t, 0)) for t in touched}
