@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakefold.operators.compaction import drop_copies, latest_changes, valid_changes
 from lakefold.operators.merge import apply_changes
-from lakefold.operators.ordering import NEXT, POS, PREV, hour_chunk, with_neighbours
+from lakefold.operators.ordering import NEXT, POS, PREV, time_chunk, with_neighbours
 from lakefold.spec import CDC_OPERATION, CDC_TIMESTAMP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TableSpec
 
 KIND = "_kind"  # 0 for the snapshot row, 1 for a change: the snapshot comes first
@@ -58,11 +58,11 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str],
             .select(*keys, CDC_OPERATION, *compare))
 
 
-def version_history(spec: TableSpec, events: DataFrame) -> DataFrame:
+def version_history(spec: TableSpec, events: DataFrame, unit: str = "hour") -> DataFrame:
     """Type-2 history: each non-delete event starts a version that lasts until
     the key's next event; a delete only ends the version before it."""
     keys = list(spec.keys)
-    chunk = hour_chunk(CDC_TIMESTAMP)
+    chunk = time_chunk(CDC_TIMESTAMP, unit)
     nexted = with_neighbours(events, keys, EVENT_ORDER, chunk, position=False)
     versions = (nexted.where(F.col(CDC_OPERATION) != "DELETE")
                 .withColumn("valid_to", F.col(f"{NEXT}.{CDC_TIMESTAMP}"))
@@ -90,12 +90,12 @@ def deleted_keys(spec: TableSpec, snapshot: DataFrame, changes: DataFrame) -> Da
         *keys, "deleted_at", *[F.col(f"_v.{c}").alias(c) for c in spec.value_columns])
 
 
-def changed_columns(spec: TableSpec, events: DataFrame) -> DataFrame:
+def changed_columns(spec: TableSpec, events: DataFrame, unit: str = "hour") -> DataFrame:
     """For each valid UPDATE that directly follows a non-delete event of its
     key, the payload columns whose value differs from that event."""
     keys = list(spec.keys)
     cols = spec.value_columns
-    framed = with_neighbours(events, keys, EVENT_ORDER, hour_chunk(CDC_TIMESTAMP),
+    framed = with_neighbours(events, keys, EVENT_ORDER, time_chunk(CDC_TIMESTAMP, unit),
                              carry=[CDC_OPERATION] + cols, position=False)
     prev = F.col(PREV)
     names = F.array(*[F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in cols])

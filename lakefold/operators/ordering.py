@@ -21,12 +21,17 @@ POS = "_pos"
 CHUNK = "_chunk"
 
 
-def hour_chunk(ts: str, floor: str = "0001-01-01 00:00:00") -> Column:
-    """The hour of ``ts``; rows without a time go to one chunk before all others."""
-    return F.coalesce(F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz"),
+def time_chunk(ts: str, unit: str = "hour", floor: str = "0001-01-01 00:00:00") -> Column:
+    """``ts`` truncated to ``unit`` (``minute`` cuts a very hot key finer);
+    rows without a time go to one chunk before all others."""
+    return F.coalesce(F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz"),
                       F.lit(floor).cast("timestamp_ntz"))
 
 
+def hour_chunk(ts: str) -> Column:
+    return time_chunk(ts, "hour")
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     chunk: Column, carry: Sequence[str] | None = None,
                     position: bool = True) -> DataFrame:
