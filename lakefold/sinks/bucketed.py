@@ -51,7 +51,8 @@ def bucket_filter(buckets: Iterable[int | None]) -> F.Column:
 
 
 def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
-                       staging_path: str, impacted: DataFrame, column: str) -> list:
+                       staging_path: str, impacted: DataFrame, column: str,
+                       check_emptied: bool = True) -> list:
     """Replace the ``impacted`` partitions (one-column frame of ``column``
     values) of a table with ``rows``, which hold their complete new content.
 
@@ -59,6 +60,7 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
     which replaces exactly the partitions present in the staged rows and
     keeps every other partition's files.  Partitions left with no row are
     replaced by an empty file.  Returns those emptied partition values.
+    Callers that know no partition can lose its last row skip that check.
     """
     schema = rows.schema
     (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
@@ -68,6 +70,8 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
     # needs no second shuffle.
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(table_path))
+    if not check_emptied:
+        return []
     present = staged.select(column).distinct()
     emptied = [r[0] for r in impacted.select(column).distinct()
                .join(present, impacted[column].eqNullSafe(present[column]), "left_anti")
