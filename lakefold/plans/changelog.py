@@ -166,3 +166,31 @@ def envelope_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rows.select(SRC_FILE, ROW_IN_FILE, OP, CDC_OPERATION,
                        derived.alias("derived_operation"),
                        F.coalesce(derived == F.col(CDC_OPERATION), F.lit(False)).alias("consistent"))
+
+
+def merge_outcome_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What a change-time merge of each log does to its snapshot.
+
+    Per table: keys inserted (new), replaced (existing key, non-delete
+    winner), deleted, deletes of unknown keys ignored, and change rows set
+    aside as invalid.  The winner side has one row per key, so classifying
+    it against the snapshot's keys is a one-to-one join.
+    """
+    frames = []
+    for spec in SPECS:
+        changes = read_changes(spark, raw_dir, spec)
+        keys = read_snapshot(spark, raw_dir, spec).select("id", F.lit(True).alias("_known"))
+        winners = latest_changes(valid_changes(changes), ["id"], TIME_ORDER).select(
+            "id", CDC_OPERATION)
+        is_delete = F.col(CDC_OPERATION) == "DELETE"
+        known = F.coalesce(F.col("_known"), F.lit(False))
+        outcome = (F.when(is_delete & known, F.lit("deleted"))
+                   .when(is_delete, F.lit("ignored_delete"))
+                   .when(known, F.lit("replaced")).otherwise(F.lit("inserted")))
+        applied = (winners.join(keys, "id", "left").groupBy(outcome.alias("outcome"))
+                   .agg(F.count(F.lit(1)).alias("rows")))
+        set_aside = drop_copies(invalid_changes(changes)).agg(
+            F.lit("quarantined").alias("outcome"), F.count(F.lit(1)).alias("rows"))
+        frames.append(applied.unionByName(set_aside)
+                      .select(F.lit(spec.name).alias(SOURCE_TABLE), "outcome", "rows"))
+    return reduce(DataFrame.unionByName, frames)
