@@ -34,7 +34,7 @@ def latest_change_per_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     return latest_changes(valid_changes(changes), ["id"], TIME_ORDER)
 
 
-def reference_dedup_with_ties(spark: SparkSession, raw_dir: str) -> DataFrame:
+def changes_at_latest_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All account changes at each id's newest commit time, ties and copies kept."""
     changes = read_changes(spark, raw_dir, BANK_ACCOUNTS)
     return latest_with_ties(changes).select("id", CDC_OPERATION, "account_number", "balance",
