@@ -14,6 +14,7 @@ copy-on-write table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,23 @@ from pyspark.sql import functions as F
 from lakefold.functions.buckets import BUCKET, bucket
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Target size of a silver data file: 512 MiB.
+TARGET_FILE_BYTES = 536_870_912
+ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@contextmanager
+def target_file_size(spark: SparkSession, size: int = TARGET_FILE_BYTES):
+    """Within the block, REBALANCE cuts write tasks (and so files) near ``size``."""
+    previous = spark.conf.get(ADVISORY, None)
+    spark.conf.set(ADVISORY, str(size))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(ADVISORY)
+        else:
+            spark.conf.set(ADVISORY, previous)
 
 
 def with_bucket(df: DataFrame, column: str, num_buckets: int = 16) -> DataFrame:
@@ -37,7 +55,8 @@ def _write_partitioned(df: DataFrame, path: str, mode: str, overwrite: str) -> N
 
 def write_bucketed(df: DataFrame, path: str, column: str, num_buckets: int = 16) -> None:
     """Replace the whole table at ``path`` with ``df`` laid out in buckets."""
-    _write_partitioned(with_bucket(df, column, num_buckets), path, "overwrite", "static")
+    with target_file_size(df.sparkSession):
+        _write_partitioned(with_bucket(df, column, num_buckets), path, "overwrite", "static")
 
 
 def bucket_filter(buckets: Iterable[int | None]) -> F.Column:
@@ -63,8 +82,9 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
     Callers that know no partition can lose its last row skip that check.
     """
     schema = rows.schema
-    (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
-     .parquet(staging_path))
+    with target_file_size(spark):
+        (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
+         .parquet(staging_path))
     staged = spark.read.schema(schema).parquet(staging_path)
     # Staged files are already laid out per partition, so publishing them
     # needs no second shuffle.
