@@ -160,3 +160,45 @@ def test_bucket_reports_match_python(spark, odd_dir):
     got = {r.bucket: (r.rows_before, r.rows_after) for r in
            history.impacted_buckets(spark, odd_dir).collect()}
     assert got == {t: (before.get(t, 0), after.get(t, 0)) for t in touched}
+
+
+def test_delivery_restart_neither_loses_nor_repeats(spark, odd_dir):
+    raw = tempfile.mkdtemp(prefix="lakefold-delivery-")
+    records = read_raw(spark, odd_dir, "activity_records")
+    first, rest = records.where("arrival_ts < '2024-03-15'"), records.where(
+        "arrival_ts >= '2024-03-15'")
+    # The stream's folder first holds one landed file; a second lands later.
+    first.coalesce(1).write.parquet(f"{raw}/activity_records.parquet")
+    out, checkpoint = f"{raw}/out", f"{raw}/_checkpoint"
+    stream_activity.deliver(stream_activity.read_record_stream(spark, raw), out, checkpoint)
+    stream_activity.deliver(stream_activity.read_record_stream(spark, raw), out, checkpoint)
+    assert spark.read.parquet(out).count() == first.count()
+    rest.coalesce(1).write.mode("append").parquet(f"{raw}/activity_records.parquet")
+    stream_activity.deliver(stream_activity.read_record_stream(spark, raw), out, checkpoint)
+    delivered = spark.read.parquet(out).select("record_id", "result", "data").collect()
+    assert_same(delivered, activity.record_transform(spark, odd_dir).collect(), "restarts")
+
+
+def test_stream_merge_restart_applies_each_file_once(spark, odd_dir):
+    raw = tempfile.mkdtemp(prefix="lakefold-restart-")
+    changes = read_raw(spark, odd_dir, "acct_changes")
+    cut = "public/bank_accounts/20240316"
+    changes.where(f"src_file < '{cut}'").coalesce(1).write.parquet(f"{raw}/acct_changes.parquet")
+    spec = BANK_ACCOUNTS
+    work = tempfile.mkdtemp(prefix="run-")
+    table, checkpoint = f"{work}/t", f"{work}/_checkpoint"
+    stream_merge.load_versioned(spec, read_raw(spark, odd_dir, "acct_snapshot"), table)
+    for _ in range(2):
+        stream_merge.run_stream_merge(spark, spec, read_stream(spark, raw), table, work,
+                                      checkpoint)
+    changes.where(f"src_file >= '{cut}'").coalesce(1).write.mode("append").parquet(
+        f"{raw}/acct_changes.parquet")
+    stream_merge.run_stream_merge(spark, spec, read_stream(spark, raw), table, work, checkpoint)
+    got = stream_merge.current_rows(spark, spec, table).collect()
+    assert_same(got, merges.accounts_merge(spark, odd_dir).collect(), "restarted stream")
+
+
+def read_stream(spark, raw):
+    from lakefold.sources.raw import stream_changes
+
+    return stream_changes(spark, raw, BANK_ACCOUNTS)
