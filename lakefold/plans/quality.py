@@ -101,8 +101,9 @@ def conform_types(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw account balances as NUMERIC(15,2), flagging values that do not fit."""
     rows = drop_copies(read_changes(spark, raw_dir, BANK_ACCOUNTS))
     dec = to_numeric("balance")
+    fits = ~(F.col("balance").isNotNull() & dec.isNull())
     return rows.select(SRC_FILE, ROW_IN_FILE, "id", dec.alias("balance_dec"),
-                       ~(F.col("balance").isNotNull() & dec.isNull()).alias("conform_ok"))
+                       fits.alias("conform_ok"))
 
 
 def customer_account_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
