@@ -17,7 +17,7 @@ from lakefold.functions.buckets import BUCKET, bucket
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.bucketed import bucket_filter, key_buckets, publish_buckets, write_bucketed
 from lakefold.sinks.progress import observed, record_progress
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CUSTOMERS, SRC_FILE, TIME_ORDER,
@@ -54,7 +54,13 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
 
     target = spark.read.parquet(table_path)
     is_delete = F.col(CDC_OPERATION) == "DELETE"
-    losing = target.join(latest.select(*keys), keys, "left_semi").select(BUCKET)
+    holders = target
+    if spec.bucket_column in keys:
+        # Bucketed by the key: a changed key can only be held in its own
+        # bucket, so the lookup reads only those bucket folders.
+        holders = target.where(bucket_filter(
+            key_buckets(spark, latest, spec.bucket_column, spec.num_buckets)))
+    losing = holders.join(latest.select(*keys), keys, "left_semi").select(BUCKET)
     receiving_rows = latest if unmatched_delete != IGNORE else latest.where(~is_delete)
     receiving = receiving_rows.select(
         bucket(spec.bucket_column, spec.num_buckets).alias(BUCKET))

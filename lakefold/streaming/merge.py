@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakefold.functions.buckets import BUCKET, bucket
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.bucketed import bucket_filter, key_buckets, publish_buckets, write_bucketed
 from lakefold.sinks.progress import observed, record_progress
 from lakefold.sources.raw import read_snapshot, stream_changes
 from lakefold.spec import BANK_ACCOUNTS, CDC_OPERATION, SRC_FILE, TIME_ORDER, TableSpec
@@ -52,7 +52,12 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
     latest = spark.read.parquet(f"{batch_dir}/compacted")
 
     target = spark.read.parquet(table_path)
-    held = target.select(*keys, F.col(VERSION).alias("_held"), F.lit(True).alias("_exists"))
+    holders = target
+    if spec.bucket_column in keys:
+        # Bucketed by the key: only the batch keys' buckets can hold them.
+        holders = target.where(bucket_filter(
+            key_buckets(spark, latest, spec.bucket_column, spec.num_buckets)))
+    held = holders.select(*keys, F.col(VERSION).alias("_held"), F.lit(True).alias("_exists"))
     newer = (latest.join(held, keys, "left")
              .where(F.col("_exists").isNull() | F.col("_held").isNull()
                     | (F.col(VERSION) > F.col("_held")))
@@ -60,7 +65,7 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
     newer.write.mode("overwrite").parquet(f"{batch_dir}/applied")
     applied = spark.read.parquet(f"{batch_dir}/applied")
 
-    losing = target.join(applied.select(*keys), keys, "left_semi").select(BUCKET)
+    losing = holders.join(applied.select(*keys), keys, "left_semi").select(BUCKET)
     receiving = applied.select(bucket(spec.bucket_column, spec.num_buckets).alias(BUCKET))
     impacted = [r[0] for r in losing.union(receiving).distinct().collect()]
     if not impacted:
