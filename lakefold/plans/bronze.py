@@ -40,7 +40,7 @@ def bronze_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = f"{work}/bronze"
     rows = (read_snapshot(spark, raw_dir, BANK_ACCOUNTS)
             .unionByName(read_changes(spark, raw_dir, BANK_ACCOUNTS), allowMissingColumns=True))
-    land_files(spark, rows, root, f"{work}/_staging")
+    land_files(spark, rows, root)
     # Snapshot and change files differ in columns; read them all with the union.
     landed = spark.read.schema(rows.schema).parquet(f"{root}/public/bank_accounts")
     name = F.concat(F.lit("public/bank_accounts/"), F.col("_metadata.file_name"))

@@ -202,3 +202,26 @@ def read_stream(spark, raw):
     from lakefold.sources.raw import stream_changes
 
     return stream_changes(spark, raw, BANK_ACCOUNTS)
+
+
+def test_landed_files_read_back_by_name(spark, odd_dir):
+    from lakefold.sinks.bronze import land_files
+    from lakefold.sources.raw import read_change_files, read_full_load_files
+
+    root = tempfile.mkdtemp(prefix="lakefold-landing-")
+    snap = read_raw(spark, odd_dir, "acct_snapshot")
+    changes = read_changes(spark, odd_dir, BANK_ACCOUNTS)
+    landed = land_files(spark, snap.unionByName(changes, allowMissingColumns=True), root)
+    folder = f"{root}/public/bank_accounts"
+    # The full-load scan sees exactly the LOAD files, i.e. the snapshot.
+    loads = read_full_load_files(spark, folder, snap.schema)
+    assert_same(loads.collect(), snap.collect(), "LOAD files")
+    # An explicit list of change files reads exactly their distinct rows.
+    picked = sorted(f for f in landed if "/LOAD" not in f)[:3]
+    got = read_change_files(spark, [f"{root}/{f}" for f in picked], changes.schema)
+    expected = changes.where(F.col("src_file").isin(picked)).dropDuplicates(
+        ["src_file", "row_in_file"])
+    assert_same(got.collect(), expected.collect(), "change files")
+    # Within a landed file, rows keep their landing order.
+    one = spark.read.parquet(f"{root}/{picked[0]}").select("row_in_file").collect()
+    assert [r.row_in_file for r in one] == sorted(r.row_in_file for r in one)
