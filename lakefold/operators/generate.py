@@ -47,3 +47,35 @@ def generate_bank(spark: SparkSession, n: int, seed: int = 42,
         _pick(seed, "txn_type", TXN_TYPES).alias("txn_type"),
         _draw(seed, "txn_amount", AMOUNT_RANGE).cast("double").alias("txn_amount"),
         _pick(seed, "activity", ACTIVITY_TYPES).alias("activity_type"))
+
+
+def bank_tables(spark: SparkSession, n: int, seed: int = 42,
+                partitions: int | None = None) -> dict[str, DataFrame]:
+    """The four source tables, each a projection of one generated parent frame.
+
+    Ids follow the source's serial keys (1..n); every account belongs to its
+    customer, every transaction and activity to that account, so keys and
+    references hold by construction.  Text fields are deterministic
+    placeholders derived from the id.
+    """
+    base = generate_bank(spark, n, seed, partitions)
+    cid = F.col("customer_id")
+    customers = base.select(
+        cid.alias("id"), F.concat(F.lit("Customer "), cid.cast("string")).alias("name"),
+        F.concat(cid.cast("string"), F.lit(" Main Street")).alias("address"),
+        F.format_string("+1-555-%07d", cid).alias("phone"),
+        F.concat(F.lit("customer"), cid.cast("string"), F.lit("@example.com")).alias("email"),
+        "registration_datetime")
+    accounts = base.select(cid.alias("id"), "account_number", "balance",
+                           cid.alias("customer_id"))
+    transactions = base.select(cid.alias("id"), "account_number",
+                               "registration_datetime", F.col("txn_type").alias("type"),
+                               F.col("txn_amount").alias("amount"),
+                               F.lit(None).cast("string").alias("description")
+                               ).withColumnRenamed("registration_datetime", "date")
+    activity = base.select(cid.alias("id"), "account_number", cid.alias("customer_id"),
+                           "activity_type",
+                           F.col("registration_datetime").alias("activity_timestamp"),
+                           F.lit(None).cast("string").alias("description"))
+    return {"customers": customers, "bank_accounts": accounts,
+            "transactions": transactions, "account_activity_log": activity}

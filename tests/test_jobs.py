@@ -225,3 +225,22 @@ def test_landed_files_read_back_by_name(spark, odd_dir):
     # Within a landed file, rows keep their landing order.
     one = spark.read.parquet(f"{root}/{picked[0]}").select("row_in_file").collect()
     assert [r.row_in_file for r in one] == sorted(r.row_in_file for r in one)
+
+
+def test_generated_tables_keep_source_constraints(spark):
+    from lakefold.operators import constraints as c
+    from lakefold.operators.generate import bank_tables
+    from lakefold.spec import CUSTOMERS, TRANSACTIONS
+
+    t = bank_tables(spark, 300, seed=7, partitions=3)
+    assert c.duplicate_keys(t["customers"], ["id"]).count() == 0
+    assert c.duplicate_keys(t["customers"], ["email"]).count() == 0
+    assert c.duplicate_keys(t["bank_accounts"], ["account_number"]).count() == 0
+    assert c.null_violations(t["customers"], "customers", "id", CUSTOMERS.not_null).count() == 0
+    assert c.null_violations(t["transactions"], "transactions", "id",
+                             TRANSACTIONS.not_null).count() == 0
+    assert c.dangling_references(t["bank_accounts"], t["customers"], "bank_accounts", "id",
+                                 "customer_id", "id").count() == 0
+    assert c.dangling_references(t["transactions"], t["bank_accounts"], "transactions", "id",
+                                 "account_number", "account_number").count() == 0
+    assert c.size_violations(t["customers"], "customers", "id", CUSTOMERS.text_limits).count() == 0
