@@ -126,3 +126,24 @@ def test_multi_table_sync_report_agrees_with_its_parts(spark, small_dir):
     expected_rows = (changes.join(pending_keys, "src_file", "left_semi")
                      .dropDuplicates(["src_file", "row_in_file"]).count())
     assert report[accounts].change_rows == expected_rows
+
+
+def test_sync_creates_a_missing_control_record(spark, odd_dir):
+    import tempfile
+
+    raw = tempfile.mkdtemp(prefix="lakefold-sync-")
+    for name in ("acct_snapshot", "acct_changes", "landed_files"):
+        read_raw(spark, odd_dir, name).write.parquet(f"{raw}/{name}.parquet")
+    # The control table has no record for the accounts table.
+    read_raw(spark, odd_dir, "sync_control").where(
+        "prefix <> 'public/bank_accounts'").write.parquet(f"{raw}/sync_control.parquet")
+    got = sync.resumable_table_sync(spark, raw).collect()
+    # A default record reloads the snapshot and applies every landed change file.
+    listed = read_raw(spark, raw, "landed_files").where(
+        "key like 'public/bank_accounts/2%'").select(F.col("key").alias("src_file"))
+    expected_raw = tempfile.mkdtemp(prefix="lakefold-sync-all-")
+    read_raw(spark, raw, "acct_snapshot").write.parquet(f"{expected_raw}/acct_snapshot.parquet")
+    read_raw(spark, raw, "acct_changes").join(listed, "src_file", "left_semi").write.parquet(
+        f"{expected_raw}/acct_changes.parquet")
+    expected = sync.file_order_upsert(spark, expected_raw).collect()
+    assert_same(got, expected, "default control record")
