@@ -147,3 +147,37 @@ def test_sync_creates_a_missing_control_record(spark, odd_dir):
         f"{expected_raw}/acct_changes.parquet")
     expected = sync.file_order_upsert(spark, expected_raw).collect()
     assert_same(got, expected, "default control record")
+
+
+def test_sync_rerun_after_failure_before_cursor_save(spark, small_dir, monkeypatch):
+    import tempfile
+
+    import pytest
+
+    from lakefold.plans.sync import ControlStore, _control_seed, _output_columns, sync_table
+    from lakefold.spec import TRANSACTIONS
+
+    work = tempfile.mkdtemp(prefix="run-")
+    store = ControlStore(spark, f"{work}/control")
+    seed = _control_seed(spark, small_dir, "public/transactions")
+    table = f"{work}/transactions"
+    original = ControlStore.save
+    calls = {"n": 0}
+
+    def failing_save(self, record):
+        # Saves: the new record, the full-load date, then the change-file
+        # cursor after the data is written; the run stops at the third.
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped before the cursor was saved")
+        return original(self, record)
+
+    monkeypatch.setattr(ControlStore, "save", failing_save)
+    with pytest.raises(RuntimeError):
+        sync_table(spark, small_dir, store, seed, TRANSACTIONS, table, work)
+    monkeypatch.setattr(ControlStore, "save", original)
+    assert store.current(seed["path"])["last_incremental_file"].endswith("/0.parquet")
+    sync_table(spark, small_dir, store, seed, TRANSACTIONS, table, work)
+    cols = _output_columns(TRANSACTIONS, False)
+    got = spark.read.parquet(table).select(*cols).collect()
+    assert_same(got, sync.append_only_incremental(spark, small_dir).collect(), "rerun")
