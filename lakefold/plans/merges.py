@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import BUCKET, bucket
+from lakefold.functions.operations import invalid_reason
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, key_buckets, publish_buckets, write_bucketed
-from lakefold.sinks.progress import observed, record_progress
+from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.progress import record_progress
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CUSTOMERS, SRC_FILE, TIME_ORDER,
                            TRANSACTIONS, TableSpec)
@@ -40,26 +41,34 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     batch_id = batch_id or uuid.uuid4().hex[:12]
     keys = list(spec.keys)
     batch_dir = f"{work}/batches/{batch_id}"
-
-    watched, batch_stats = observed(changes)
-    invalid_changes(watched, keys).write.mode("overwrite").parquet(
-        f"{work}/quarantine/{spec.name}/batch={batch_id}")
-
-    # The compacted batch is written once and reused for the bucket
-    # search, the merge and the counts, cutting its lineage.
+    by_key = spec.bucket_column in keys
+    invalid = invalid_reason(keys).isNotNull()
+
+    # One pass over the batch writes the compacted winners (cutting their
+    # lineage for the steps below) and observes the batch size, last file,
+    # invalid rows and, for a table bucketed by its key, the key buckets.
+    seen, winners_seen = Observation(), Observation()
+    watched = changes.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.max(SRC_FILE).alias("last_file"),
+        F.sum(F.when(invalid, 1).otherwise(0)).alias("invalid"))
     compacted = f"{batch_dir}/compacted"
-    latest_changes(valid_changes(changes, keys), keys, TIME_ORDER).write.mode(
+    winners = latest_changes(valid_changes(watched, keys), keys, TIME_ORDER)
+    key_bucket = bucket(spec.bucket_column, spec.num_buckets) if by_key else F.lit(0)
+    winners.observe(winners_seen, F.collect_set(key_bucket).alias("buckets")).write.mode(
         "overwrite").parquet(compacted)
+    stats = seen.get
+    if stats["invalid"]:
+        invalid_changes(changes, keys).write.mode("overwrite").parquet(
+            f"{work}/quarantine/{spec.name}/batch={batch_id}")
     latest = spark.read.parquet(compacted)
 
     target = spark.read.parquet(table_path)
     is_delete = F.col(CDC_OPERATION) == "DELETE"
     holders = target
-    if spec.bucket_column in keys:
+    if by_key:
         # Bucketed by the key: a changed key can only be held in its own
         # bucket, so the lookup reads only those bucket folders.
-        holders = target.where(bucket_filter(
-            key_buckets(spark, latest, spec.bucket_column, spec.num_buckets)))
+        holders = target.where(bucket_filter(winners_seen.get["buckets"]))
     losing = holders.join(latest.select(*keys), keys, "left_semi").select(BUCKET)
     receiving_rows = latest if unmatched_delete != IGNORE else latest.where(~is_delete)
     receiving = receiving_rows.select(
@@ -73,7 +82,6 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     merged = merged.withColumn(BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     emptied = publish_buckets(spark, merged, table_path, f"{batch_dir}/staged", impacted)
 
-    stats = batch_stats.get
     record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
                     stats["rows"])
     return {"batch_id": batch_id, "impacted": impacted, "emptied": emptied,

@@ -138,3 +138,13 @@ def test_append_replay_does_not_duplicate(spark):
                              TRANSACTIONS.name)
     got = spark.read.parquet(table).collect()
     assert sorted((r.id, r.type) for r in got) == [(1, "deposit"), (3, "withdrawal ")]
+
+
+def test_empty_batch_leaves_the_table_alone(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/t"
+    load_snapshot(SPEC, snapshot(spark), table)
+    before = files_by_folder(table)
+    result = merge_batch(spark, SPEC, table, spark.createDataFrame([], CHANGES), work)
+    assert result["impacted"] == [] and result["change_rows"] == 0
+    assert files_by_folder(table) == before
