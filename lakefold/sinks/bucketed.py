@@ -69,13 +69,6 @@ def bucket_filter(buckets: Iterable[int | None]) -> F.Column:
     return cond
 
 
-def key_buckets(spark: SparkSession, keys: DataFrame, column: str,
-                num_buckets: int) -> list:
-    """Buckets a batch's keys hash to (at most ``num_buckets`` + 1 values)."""
-    return [r[0] for r in keys.select(bucket(column, num_buckets).alias(BUCKET))
-            .distinct().collect()]
-
-
 def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
                        staging_path: str, impacted: DataFrame, column: str,
                        check_emptied: bool = True) -> list:

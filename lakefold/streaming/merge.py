@@ -11,14 +11,15 @@ checkpoint records which input files have been consumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import BUCKET, bucket
+from lakefold.functions.operations import invalid_reason
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, key_buckets, publish_buckets, write_bucketed
-from lakefold.sinks.progress import observed, record_progress
+from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.progress import record_progress
 from lakefold.sources.raw import read_snapshot, stream_changes
 from lakefold.spec import BANK_ACCOUNTS, CDC_OPERATION, SRC_FILE, TIME_ORDER, TableSpec
 
@@ -42,21 +43,31 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
                           changes: DataFrame, work: str, batch_id: str) -> dict:
     keys = list(spec.keys)
     batch_dir = f"{work}/epochs/{batch_id}"
-    watched, batch_stats = observed(changes)
-    invalid_changes(watched, keys).write.mode("overwrite").parquet(
-        f"{work}/quarantine/epoch={batch_id}")
-    latest_changes(valid_changes(changes, keys), keys, TIME_ORDER).select(
-        *spec.columns, _version().alias(VERSION),
-        (F.col(CDC_OPERATION) == "DELETE").alias(DELETED)
-    ).write.mode("overwrite").parquet(f"{batch_dir}/compacted")
+    by_key = spec.bucket_column in keys
+    invalid = invalid_reason(keys).isNotNull()
+    # One pass over the micro-batch writes its winners and observes its size,
+    # last file, invalid rows and (bucketed by key) the key buckets.
+    seen, winners_seen = Observation(), Observation()
+    watched = changes.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.max(SRC_FILE).alias("last_file"),
+        F.sum(F.when(invalid, 1).otherwise(0)).alias("invalid"))
+    key_bucket = bucket(spec.bucket_column, spec.num_buckets) if by_key else F.lit(0)
+    (latest_changes(valid_changes(watched, keys), keys, TIME_ORDER)
+     .select(*spec.columns, _version().alias(VERSION),
+             (F.col(CDC_OPERATION) == "DELETE").alias(DELETED))
+     .observe(winners_seen, F.collect_set(key_bucket).alias("buckets"))
+     .write.mode("overwrite").parquet(f"{batch_dir}/compacted"))
+    stats = seen.get
+    if stats["invalid"]:
+        invalid_changes(changes, keys).write.mode("overwrite").parquet(
+            f"{work}/quarantine/epoch={batch_id}")
     latest = spark.read.parquet(f"{batch_dir}/compacted")
 
     target = spark.read.parquet(table_path)
     holders = target
-    if spec.bucket_column in keys:
+    if by_key:
         # Bucketed by the key: only the batch keys' buckets can hold them.
-        holders = target.where(bucket_filter(
-            key_buckets(spark, latest, spec.bucket_column, spec.num_buckets)))
+        holders = target.where(bucket_filter(winners_seen.get["buckets"]))
     held = holders.select(*keys, F.col(VERSION).alias("_held"), F.lit(True).alias("_exists"))
     newer = (latest.join(held, keys, "left")
              .where(F.col("_exists").isNull() | F.col("_held").isNull()
@@ -68,14 +79,12 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
     losing = holders.join(applied.select(*keys), keys, "left_semi").select(BUCKET)
     receiving = applied.select(bucket(spec.bucket_column, spec.num_buckets).alias(BUCKET))
     impacted = [r[0] for r in losing.union(receiving).distinct().collect()]
-    if not impacted:
-        return {"batch_id": batch_id, "applied": 0}
-    kept = (target.where(bucket_filter(impacted)).drop(BUCKET)
-            .join(applied.select(*keys), keys, "left_anti"))
-    rows = kept.unionByName(applied).withColumn(
-        BUCKET, bucket(spec.bucket_column, spec.num_buckets))
-    publish_buckets(spark, rows, table_path, f"{batch_dir}/staged", impacted)
-    stats = batch_stats.get
+    if impacted:
+        kept = (target.where(bucket_filter(impacted)).drop(BUCKET)
+                .join(applied.select(*keys), keys, "left_anti"))
+        rows = kept.unionByName(applied).withColumn(
+            BUCKET, bucket(spec.bucket_column, spec.num_buckets))
+        publish_buckets(spark, rows, table_path, f"{batch_dir}/staged", impacted)
     record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
                     stats["rows"])
     return {"batch_id": batch_id, "impacted": impacted}
