@@ -18,7 +18,8 @@ from lakefold.functions.operations import invalid_reason
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.bucketed import (bucket_filter, publish_staged, stage_partitions,
+                                     write_bucketed)
 from lakefold.sinks.progress import record_progress
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CUSTOMERS, SRC_FILE, TIME_ORDER,
@@ -36,11 +37,18 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
                 unmatched_delete: str = IGNORE) -> dict:
     """Apply one change batch to the bucketed table at ``table_path``.
 
-    Returns counts of the batch and the buckets it rewrote.
+    The batch's merged buckets are staged, with the list of buckets they
+    replace, before anything is published.  Rerunning a batch (same
+    ``batch_id``) whose staging is complete publishes that staging again
+    rather than recomputing from a table a crash may have left half
+    published.  Returns counts of the batch and the buckets it rewrote.
     """
     batch_id = batch_id or uuid.uuid4().hex[:12]
     keys = list(spec.keys)
     batch_dir = f"{work}/batches/{batch_id}"
+    resumed = _resume_batch(spark, spec, table_path, work, batch_id, batch_dir)
+    if resumed is not None:
+        return resumed
     by_key = spec.bucket_column in keys
     invalid = invalid_reason(keys).isNotNull()
 
@@ -80,12 +88,42 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     merged = apply_changes(affected, latest, keys, spec.columns,
                            unmatched_delete=unmatched_delete)
     merged = merged.withColumn(BUCKET, bucket(spec.bucket_column, spec.num_buckets))
-    emptied = publish_buckets(spark, merged, table_path, f"{batch_dir}/staged", impacted)
-
-    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
-                    stats["rows"])
+    stage_partitions(merged, f"{batch_dir}/staged", BUCKET)
+    # Staging is complete once the list of buckets it replaces is written.
+    spark.createDataFrame([(stats["last_file"], int(stats["rows"] or 0))],
+                          FIGURES_SCHEMA).write.mode("overwrite").parquet(f"{batch_dir}/figures")
+    spark.createDataFrame([(b,) for b in impacted], f"{BUCKET} int").coalesce(1).write.mode(
+        "overwrite").parquet(f"{batch_dir}/staged_buckets")
+    return _publish_batch(spark, spec, table_path, work, batch_id, batch_dir, merged.schema)
+
+
+FIGURES_SCHEMA = "last_file string, change_rows bigint"
+
+
+def _publish_batch(spark: SparkSession, spec: TableSpec, table_path: str, work: str,
+                   batch_id: str, batch_dir: str, schema) -> dict:
+    """Publish a batch's staged buckets, then record its progress."""
+    staged_buckets = spark.read.schema(f"{BUCKET} int").parquet(f"{batch_dir}/staged_buckets")
+    # At most num_buckets + 1 values.
+    impacted = [r[0] for r in staged_buckets.collect()]
+    emptied = publish_staged(spark, schema, table_path, f"{batch_dir}/staged", staged_buckets,
+                             BUCKET) if impacted else []
+    figures = spark.read.schema(FIGURES_SCHEMA).parquet(f"{batch_dir}/figures").first()
+    record_progress(spark, f"{work}/progress", spec.name, batch_id, figures["last_file"],
+                    figures["change_rows"])
     return {"batch_id": batch_id, "impacted": impacted, "emptied": emptied,
-            "change_rows": stats["rows"]}
+            "change_rows": figures["change_rows"]}
+
+
+def _resume_batch(spark: SparkSession, spec: TableSpec, table_path: str, work: str,
+                  batch_id: str, batch_dir: str) -> dict | None:
+    """Publish a batch again from its complete staging, if it has one."""
+    from lakefold.sources.fs import exists
+
+    if not exists(spark, f"{batch_dir}/staged_buckets/_SUCCESS"):
+        return None
+    schema = spark.read.parquet(table_path).schema
+    return _publish_batch(spark, spec, table_path, work, batch_id, batch_dir, schema)
 
 
 def run_merge(spark: SparkSession, raw_dir: str, spec: TableSpec, job: str,
@@ -133,4 +171,7 @@ def merge_new_changes(spark: SparkSession, spec: TableSpec, table_path: str,
     batch = available if position is None else available.where(F.col(SRC_FILE) > F.lit(position))
     if batch.isEmpty():
         return None
-    return merge_batch(spark, spec, table_path, batch, work)
+    # Named after the position it starts from, so a rerun of an interrupted
+    # run finds that run's staging.
+    start = "start" if position is None else position.rsplit("/", 1)[-1].removesuffix(".parquet")
+    return merge_batch(spark, spec, table_path, batch, work, batch_id=f"after-{start}")

@@ -69,22 +69,23 @@ def bucket_filter(buckets: Iterable[int | None]) -> F.Column:
     return cond
 
 
-def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
-                       staging_path: str, impacted: DataFrame, column: str,
-                       check_emptied: bool = True) -> list:
-    """Replace the ``impacted`` partitions (one-column frame of ``column``
-    values) of a table with ``rows``, which hold their complete new content.
-
-    Rows are staged first, then published with dynamic partition overwrite,
-    which replaces exactly the partitions present in the staged rows and
-    keeps every other partition's files.  Partitions left with no row are
-    replaced by an empty file.  Returns those emptied partition values.
-    Callers that know no partition can lose its last row skip that check.
-    """
-    schema = rows.schema
-    with target_file_size(spark):
+def stage_partitions(rows: DataFrame, staging_path: str, column: str) -> None:
+    """Write the complete new content of the partitions being replaced."""
+    with target_file_size(rows.sparkSession):
         (rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column)
          .parquet(staging_path))
+
+
+def publish_staged(spark: SparkSession, schema, table_path: str, staging_path: str,
+                   impacted: DataFrame, column: str, check_emptied: bool = True) -> list:
+    """Replace the ``impacted`` partitions of a table with the staged rows.
+
+    Dynamic partition overwrite replaces exactly the partitions present in
+    the staged rows and keeps every other partition's files; partitions left
+    with no row are replaced by an empty file.  Publishing the same staging
+    again gives the same table, so an interrupted publish is simply repeated.
+    Returns the emptied partition values.
+    """
     staged = spark.read.schema(schema).parquet(staging_path)
     # Staged files are already laid out per partition, so publishing them
     # needs no second shuffle.
@@ -103,6 +104,17 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
     return emptied
 
 
+def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
+                       staging_path: str, impacted: DataFrame, column: str,
+                       check_emptied: bool = True) -> list:
+    """Stage ``rows`` (the complete new content of the ``impacted`` partitions)
+    and publish them; callers that know no partition can lose its last row
+    skip that check.  Returns the emptied partition values."""
+    stage_partitions(rows, staging_path, column)
+    return publish_staged(spark, rows.schema, table_path, staging_path, impacted, column,
+                          check_emptied)
+
+
 def publish_buckets(spark: SparkSession, rows: DataFrame, table_path: str,
                     staging_path: str, impacted: Iterable[int | None]) -> list:
     """Replace the ``impacted`` buckets of a table with ``rows`` (which carry the

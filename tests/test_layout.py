@@ -148,3 +148,43 @@ def test_empty_batch_leaves_the_table_alone(spark):
     result = merge_batch(spark, SPEC, table, spark.createDataFrame([], CHANGES), work)
     assert result["impacted"] == [] and result["change_rows"] == 0
     assert files_by_folder(table) == before
+
+
+def test_rerun_after_crash_during_publish_restores_from_staging(spark, monkeypatch):
+    import shutil
+
+    import pytest
+
+    import lakefold.plans.merges as merges_module
+    from lakefold.operators.compaction import latest_changes, valid_changes
+    from lakefold.operators.merge import apply_changes
+    from lakefold.spec import TIME_ORDER
+
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/t"
+    snap = snapshot(spark)
+    load_snapshot(SPEC, snap, table)
+    changes = spark.createDataFrame(
+        [change(3, "U", 34, 1), change(5, "D", None, 2, row=1), change(41, "I", 9, 3, row=2)],
+        CHANGES)
+    original = merges_module.publish_staged
+    hit = {}
+
+    def crash(spark_, schema, table_path, staging_path, impacted, column, *args):
+        # A publish that dies after removing an impacted bucket's folder.
+        bucket_value = sorted(r[0] for r in impacted.collect())[0]
+        hit["bucket"] = bucket_value
+        shutil.rmtree(f"{table_path}/{column}={bucket_value}")
+        raise RuntimeError("publish interrupted")
+
+    monkeypatch.setattr(merges_module, "publish_staged", crash)
+    with pytest.raises(RuntimeError):
+        merge_new_changes(spark, SPEC, table, changes, work)
+    monkeypatch.setattr(merges_module, "publish_staged", original)
+    assert not os.path.exists(f"{table}/bucket={hit['bucket']}")
+    merge_new_changes(spark, SPEC, table, changes, work)
+    expected = apply_changes(snap.select(*SPEC.columns),
+                             latest_changes(valid_changes(changes), ["id"], TIME_ORDER),
+                             ["id"], SPEC.columns)
+    assert_same(spark.read.parquet(table).select(*SPEC.columns).collect(), expected.collect(),
+                "resumed publish")
