@@ -188,3 +188,35 @@ def test_rerun_after_crash_during_publish_restores_from_staging(spark, monkeypat
                              ["id"], SPEC.columns)
     assert_same(spark.read.parquet(table).select(*SPEC.columns).collect(), expected.collect(),
                 "resumed publish")
+
+
+def test_upsert_rerun_after_crash_during_publish(spark, monkeypatch):
+    import shutil
+
+    import pytest
+
+    import lakefold.plans.loads as loads_module
+
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/t"
+    loads.full_load(snapshot(spark), SPEC.columns, table)
+    changes = spark.createDataFrame([change(2, "U", 2, 1), change(50, "I", 5, 2, row=1),
+                                     change(4, "D", None, 3, row=2)], CHANGES)
+    clean = tempfile.mkdtemp(prefix="run-")
+    loads.full_load(snapshot(spark), SPEC.columns, f"{clean}/t")
+    loads.upsert_files(spark, f"{clean}/t", changes, SPEC.columns, ["id"], clean, "b1", SPEC.name)
+    original = loads_module.publish_staged
+
+    def crash(spark_, schema, table_path, staging_path, impacted, column, **kwargs):
+        # A publish that dies after removing an impacted group's folder.
+        group = sorted(r[0] for r in impacted.collect())[0]
+        shutil.rmtree(f"{table_path}/{column}={group}")
+        raise RuntimeError("publish interrupted")
+
+    monkeypatch.setattr(loads_module, "publish_staged", crash)
+    with pytest.raises(RuntimeError):
+        loads.upsert_files(spark, table, changes, SPEC.columns, ["id"], work, "b1", SPEC.name)
+    monkeypatch.setattr(loads_module, "publish_staged", original)
+    loads.upsert_files(spark, table, changes, SPEC.columns, ["id"], work, "b1", SPEC.name)
+    assert_same(spark.read.parquet(table).collect(), spark.read.parquet(f"{clean}/t").collect(),
+                "resumed upsert")
