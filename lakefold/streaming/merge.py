@@ -11,6 +11,8 @@ checkpoint records which input files have been consumed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from lakefold.functions.buckets import BUCKET, bucket
 from lakefold.functions.operations import invalid_reason
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.session import workspace
-from lakefold.sinks.bucketed import bucket_filter, publish_buckets, write_bucketed
+from lakefold.sinks.bucketed import (bucket_filter, publish_staged, stage_partitions,
+                                     write_bucketed)
+from lakefold.sources.fs import exists
 from lakefold.sinks.progress import record_progress
 from lakefold.sources.raw import read_snapshot, stream_changes
 from lakefold.spec import BANK_ACCOUNTS, CDC_OPERATION, SRC_FILE, TIME_ORDER, TableSpec
@@ -43,6 +47,11 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
                           changes: DataFrame, work: str, batch_id: str) -> dict:
     keys = list(spec.keys)
     batch_dir = f"{work}/epochs/{batch_id}"
+    if exists(spark, f"{batch_dir}/staged_buckets/_SUCCESS"):
+        # A replayed micro-batch whose staging is complete: publish it again
+        # rather than recompute from a table an interrupted publish changed.
+        return _publish_epoch(spark, spec, table_path, work, batch_id, batch_dir,
+                              spark.read.parquet(table_path).schema)
     by_key = spec.bucket_column in keys
     invalid = invalid_reason(keys).isNotNull()
     # One pass over the micro-batch writes its winners and observes its size,
@@ -79,14 +88,31 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
     losing = holders.join(applied.select(*keys), keys, "left_semi").select(BUCKET)
     receiving = applied.select(bucket(spec.bucket_column, spec.num_buckets).alias(BUCKET))
     impacted = [r[0] for r in losing.union(receiving).distinct().collect()]
+    kept = (target.where(bucket_filter(impacted)).drop(BUCKET)
+            .join(applied.select(*keys), keys, "left_anti"))
+    rows = kept.unionByName(applied).withColumn(
+        BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     if impacted:
-        kept = (target.where(bucket_filter(impacted)).drop(BUCKET)
-                .join(applied.select(*keys), keys, "left_anti"))
-        rows = kept.unionByName(applied).withColumn(
-            BUCKET, bucket(spec.bucket_column, spec.num_buckets))
-        publish_buckets(spark, rows, table_path, f"{batch_dir}/staged", impacted)
-    record_progress(spark, f"{work}/progress", spec.name, batch_id, stats["last_file"],
-                    stats["rows"])
+        stage_partitions(rows, f"{batch_dir}/staged", BUCKET)
+    spark.createDataFrame([(stats["last_file"], int(stats["rows"] or 0))],
+                          FIGURES).write.mode("overwrite").parquet(f"{batch_dir}/figures")
+    spark.createDataFrame([(b,) for b in impacted], f"{BUCKET} int").coalesce(1).write.mode(
+        "overwrite").parquet(f"{batch_dir}/staged_buckets")
+    return _publish_epoch(spark, spec, table_path, work, batch_id, batch_dir, rows.schema)
+
+
+FIGURES = "last_file string, change_rows bigint"
+
+
+def _publish_epoch(spark: SparkSession, spec: TableSpec, table_path: str, work: str,
+                   batch_id: str, batch_dir: str, schema) -> dict:
+    staged_buckets = spark.read.schema(f"{BUCKET} int").parquet(f"{batch_dir}/staged_buckets")
+    impacted = [r[0] for r in staged_buckets.collect()]  # at most num_buckets + 1
+    if impacted:
+        publish_staged(spark, schema, table_path, f"{batch_dir}/staged", staged_buckets, BUCKET)
+    figures = spark.read.schema(FIGURES).parquet(f"{batch_dir}/figures").first()
+    record_progress(spark, f"{work}/progress", spec.name, batch_id, figures["last_file"],
+                    figures["change_rows"])
     return {"batch_id": batch_id, "impacted": impacted}
 
 
@@ -94,8 +120,12 @@ def run_stream_merge(spark: SparkSession, spec: TableSpec, changes_stream: DataF
                      table_path: str, work: str, checkpoint: str) -> None:
     """Consume everything available in the stream, then stop (restartable)."""
 
+    # Epoch numbers belong to one checkpoint; scope the batch folders by it.
+    stream_token = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        apply_versioned_batch(spark, spec, table_path, batch, work, f"epoch-{epoch}")
+        apply_versioned_batch(spark, spec, table_path, batch, work,
+                              f"{stream_token}-epoch-{epoch}")
 
     query = (changes_stream.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
