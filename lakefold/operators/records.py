@@ -45,9 +45,19 @@ def transform_records(records: DataFrame, hook: RecordHook = identity_hook,
 
 def decode_activity(records: DataFrame) -> DataFrame:
     """Typed activity columns, operation and commit time of decodable records."""
+    return typed_activity(with_message(records).where(F.col("reason").isNull()))
+
+
+def checked_activity(records: DataFrame) -> DataFrame:
+    """Every record once through the decoder: its failure reason (NULL when it
+    decodes) and, for decodable records, the typed activity columns."""
+    return typed_activity(with_message(records), keep=("data", "reason"))
+
+
+def typed_activity(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     m = F.col(MESSAGE)
-    good = with_message(records).where(F.col("reason").isNull())
-    return good.select(
+    return checked.select(
+        *keep,
         "record_id", "arrival_ts",
         p.field(m, "$.data.id", "bigint").alias("id"),
         p.field(m, "$.data.account_number").alias("account_number"),

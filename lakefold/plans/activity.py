@@ -45,15 +45,20 @@ def activity_dead_letters(spark: SparkSession, raw_dir: str) -> DataFrame:
 def activity_log_current(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current activity log: the latest message per activity id, deletes applied.
 
-    Undecodable records and messages that cannot be applied are written to a
-    side table; the current table is written and read back.
+    Records pass the decoder once; that result is written and then split
+    into undecodable records and messages that cannot be applied (kept in a
+    side table) and the messages that build the current table, which is
+    written and read back.
     """
     work = workspace(spark, "activity_log_current")
-    records = read_records(spark, raw_dir)
-    messages = decoded_messages(spark, raw_dir)
+    rec.checked_activity(read_records(spark, raw_dir)).write.mode("overwrite").parquet(
+        f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    messages = checked.where(F.col("reason").isNull()).drop("data", "reason").dropDuplicates(
+        ["record_id"])
     applicable = (F.col("id").isNotNull() & F.col("commit_ts").isNotNull()
                   & valid_operation("operation"))
-    rejected = (rec.dead_letters(records).select("record_id", "reason")
+    rejected = (checked.where(F.col("reason").isNotNull()).select("record_id", "reason")
                 .unionByName(messages.where(~applicable).select(
                     "record_id", F.lit("invalid_message").alias("reason"))))
     rejected.write.mode("overwrite").parquet(f"{work}/rejected")
