@@ -27,16 +27,22 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefold.llm.components import components
 from lakefold.llm.tables import read_table, stored
 
 #: Counters of the shared frequency sketch: its size, whatever the corpus.
-SKETCH_SIZE = 1 << 21
+SKETCH_SIZE = 1 << 20
 SKETCH_SLICES = 64
 FREQUENT = 50
+#: Bits of the parity sketch of a set.
+PARITY_BITS = 1024
+#: Size of the filter that spares texts without a candidate the way to the comparison.
+FILTER_BITS = 1 << 20
+#: Texts that one task compares with the same leader before others take over.
+GROUP_TEXTS = 50
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id long, n long, key binary, rare long, keys array<long>, parity array<long>"
@@ -138,8 +144,8 @@ def _index(docs: DataFrame, words: int, least: float) -> DataFrame:
                 found = shingles(text)
                 keys, rare = index_keys(found, counts[(found % np.uint64(SKETCH_SIZE)).astype(np.int64)],
                                         frequent, least)
-                parity = np.packbits(np.bincount((found & np.uint64(255)).astype(np.int64),
-                                                 minlength=256) & 1).view(np.int64)
+                parity = np.packbits(np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64),
+                                                 minlength=PARITY_BITS) & 1).view(np.int64)
                 rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), rare,
                              keys.view(np.int64), parity))
             yield pa.RecordBatch.from_arrays(
@@ -151,40 +157,66 @@ def _index(docs: DataFrame, words: int, least: float) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(describe, SETS), "shingle-keys")
 
 
+def _with_candidates(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few more.
+
+    The filter has a fixed size, so it can be sent to all tasks.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = np.zeros(FILTER_BITS, dtype=bool)
+    for row in ids.select(place.alias("bit")).distinct().toLocalIterator():
+        bits[row["bit"]] = True
+    shipped = docs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def possible(at):
+        import pandas as pd
+
+        return pd.Series(shipped.value[at.to_numpy()])
+
+    return docs.select(F.col("doc_id").alias("id"), "text").where(
+        F.col("id").isNotNull() & possible(place))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
-    """The pairs ``a``, ``b`` of ids whose full sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    """The pairs ``leader``, ``id`` whose full sets are similar enough.
 
-    def shingle(batches):
-        shingles = Shingler(words)
-        for batch in batches:
-            sets = [shingles(t).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())],
-                                             names=["id", "shingles"])
+    Texts travel to their leader; a leader with many goes to several places.
+    """
+    pairs = stored(pairs, "candidate-pairs")
+    spread = pairs.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
+    members = pairs.join(spread, "leader").select(
+        "id", "leader", F.pmod(F.xxhash64("id"), F.col("groups")).alias("part"), F.lit(1).alias("role"))
+    leaders = spread.select(F.col("leader").alias("id"), "leader", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"), F.lit(0).alias("role"))
+    places = stored(members.unionByName(leaders), "candidate-places")
 
     def compare(batches):
+        """Rows come sorted: every leader, then the texts to compare with it."""
+        shingles, leader, own = Shingler(words), None, None
         for batch in batches:
-            a, b, x, y = (c.to_pylist() for c in batch.columns)
             good = []
-            for left, right in zip(x, y):
-                u, v = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                shared = len(np.intersect1d(u, v, assume_unique=True))
-                good.append(100 * shared >= round(100 * least) * (len(u) + len(v) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
+            for i, at, part, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = shingles(text)
+                if role == 0:
+                    leader, own = (at, part), found
+                elif leader == (at, part):
+                    shared = len(np.intersect1d(own, found, assume_unique=True))
+                    if 100 * shared >= round(100 * least) * (len(own) + len(found) - shared):
+                        good.append((at, i))
+            yield pa.RecordBatch.from_arrays([pa.array([g[k] for g in good], pa.int64()) for k in (0, 1)],
+                                             names=["leader", "id"])
 
-    sets = stored(ids.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").select("id", "text")
-                  .mapInArrow(shingle, "id long, shingles binary"), "candidate-sets")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-                  .mapInArrow(compare, "a long, b long"), "similar-pairs")
+    texts = _with_candidates(docs, places.select("id")).join(places, "id")
+    return stored(texts.select("id", "leader", "part", "role", "text").repartition("leader", "part")
+                  .sortWithinPartitions("leader", "part", "role")
+                  .mapInArrow(compare, "leader long, id long"), "similar-pairs")
 
 
 def _differ_little(x: str, y: str, least: float) -> Column:
     """Whether the parity sketches of ``x`` and ``y`` allow the similarity ``least``."""
     bits = reduce(Column.__add__, (F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i]))
-                                   for i in range(4)))
+                                   for i in range(PARITY_BITS // 64)))
     return bits <= (1 - least) / (1 + least) * (F.col(f"{x}.n") + F.col(f"{y}.n")) + 1e-6
 
 
@@ -201,23 +233,20 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
     rows = _index(docs, words, least)
     usable = rows.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     classes = stored(usable.groupBy("key").agg(F.min("doc_id").alias("id")), "equal-sets")
-    one_each = stored(classes.select("id").join(usable.dropDuplicates(["doc_id"]),
-                                                F.col("id") == F.col("doc_id")).drop("doc_id", "key"),
-                      "distinct-sets")
-    entries = (one_each.select("id", "n", "rare", "keys", F.posexplode("keys").alias("place", "key"))
-               .select("id", "n", "rare", "place", "key",
-                       F.get("keys", F.col("place") - 1).alias("before")))
-    shared = stored(entries.groupBy("key").agg(F.count("*").alias("members"), F.min(
-        F.struct("place", "id")).alias("first")).where("members > 1")
-        .select("key", F.col("first.id").alias("leader")), "shared-keys")
-    entries = stored(entries.join(shared, "key"), "shared-entries")
-
-    sketches = one_each.select("id", "n", "parity")
-    stars = (entries.where("id <> leader").select(F.least("id", "leader").alias("a"),
-                                                  F.greatest("id", "leader").alias("b")).distinct()
-             .join(sketches.alias("x"), F.col("a") == F.col("x.id"))
-             .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
-             .where(_differ_little("x", "y", least)).select("a", "b"))
+    one_each = usable.join(classes, (usable["doc_id"] == classes["id"]) & (usable["key"] == classes["key"])
+                           ).drop("doc_id", "key")
+    sketches = stored(one_each.select("id", "n", "rare", "parity"), "parity-sketches")
+    by_place = Window.partitionBy("key").orderBy("place", "id")
+    entries = stored(one_each.select("id", "keys", F.posexplode("keys").alias("place", "key"))
+                     .select("id", "key", "place", F.get("keys", F.col("place") - 1).alias("before"))
+                     .withColumn("leader", F.first("id").over(by_place))
+                     .withColumn("next", F.lead("id").over(by_place))
+                     .where((F.col("id") != F.col("leader")) | F.col("next").isNotNull()).drop("next"),
+                     "shared-entries")
+    stars = (entries.where("id <> leader").select("leader", F.col("id").alias("other")).distinct()
+             .join(sketches.alias("x"), F.col("leader") == F.col("x.id"))
+             .join(sketches.alias("y"), F.col("other") == F.col("y.id"))
+             .where(_differ_little("x", "y", least)).select("leader", F.col("other").alias("id")))
     near_leaders = _verified(stars, docs, words, least)
     groups = stored(components(near_leaders), "leader-groups")
 
@@ -225,7 +254,7 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
               .withColumn("component", F.coalesce("component_id", "id")))
     mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("key"), "mixed-keys")
-    open_entries = stored(placed.join(mixed, "key").join(sketches.select("id", "parity"), "id")
+    open_entries = stored(placed.join(mixed, "key").join(sketches, "id")
                           .select("id", "n", "key", "before", "component", "parity",
                                   F.least("place", "rare").alias("singles"),
                                   F.greatest(F.col("place") - F.col("rare"), F.lit(0)).alias("pairs")),
@@ -239,7 +268,7 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                   & (F.col("x.component") != F.col("y.component")) & first_shared & near
                   & _differ_little("x", "y", least)).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        F.col("x.id").alias("leader"), F.col("y.id").alias("id")).distinct()
     links = near_leaders.unionByName(_verified(rest, docs, words, least))
     linked = classes.join(components(links), "id", "left").select(
         "key", F.coalesce("component_id", "id").alias("component_id"))
