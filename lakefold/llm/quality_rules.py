@@ -24,10 +24,10 @@ LEAST_WORDS = 50
 
 # Measures per word (or line), with the least spread that a group is taken to have.
 MEASURES = {
-    "symbols": (F.col("_q.n_symbols") / F.col("_q.n_words"), 0.03),
-    "word_length": (F.col("_q.word_chars") / F.col("_q.n_words"), 0.25),
-    "repeats": (F.col("_q.n_repeat_words") / F.col("_q.n_words"), 0.08),
-    "dup_lines": (F.col("_q.n_dup_lines") / F.col("_q.n_lines"), 0.08),
+    "symbols": ("_q.n_symbols / _q.n_words", 0.03),
+    "word_length": ("_q.word_chars / _q.n_words", 0.25),
+    "repeats": ("_q.n_repeat_words / _q.n_words", 0.08),
+    "dup_lines": ("_q.n_dup_lines / _q.n_lines", 0.08),
 }
 SPREADS = 6.0
 GROUP_ROWS = 200
@@ -99,7 +99,7 @@ def thresholds(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """
     per_source = docs.where(~failed()).groupBy("lang", "source").agg(
         F.count("*").alias("n"),
-        *(F.kll_sketch_agg_double(value).alias(name) for name, (value, _) in MEASURES.items()))
+        *(F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()))
     per_source = stored(per_source, "quality-sketches")
     per_lang = _limits(per_source.groupBy("lang").agg(
         *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES)))
@@ -115,7 +115,7 @@ def judged(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     limits = thresholds(docs, group_rows)
     within = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        within &= value <= F.col(f"_limits.{name}")
+        within &= F.expr(value) <= F.col(f"_limits.{name}")
     joined = docs.join(limits, docs["lang"].eqNullSafe(limits["_lang"])
                        & docs["source"].eqNullSafe(limits["_source"]), "left")
     return joined.withColumn("_kept", F.when(failed(), False).otherwise(
