@@ -38,8 +38,16 @@ def decoded_text(data) -> Column:
 
 
 def parsed(data) -> Column:
-    """The payload as a VARIANT, NULL when it is not base64 of UTF-8 JSON."""
-    return F.try_parse_json(decoded_text(data))
+    """The payload as a VARIANT, NULL when it is not base64 of UTF-8 JSON.
+
+    The parser ignores what follows a complete value. So the text is parsed as
+    the first of two array elements, the other being its checksum: only text
+    that is one value leaves the checksum in second place.
+    """
+    text = decoded_text(data)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5(text),
+                  F.variant_get(pair, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:

@@ -67,5 +67,5 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     out = (out.withColumn(PREV, F.coalesce("_p", "_chunk_prev"))
            .withColumn(NEXT, F.coalesce("_n", "_chunk_next")))
     if position:
-        out = out.withColumn(POS, (F.col("_offset") + F.col("_i")).cast("int"))
+        out = out.withColumn(POS, (F.col("_offset") + F.col("_i")).cast("long"))
     return out.drop("_event", "_p", "_n", "_i", "_chunk_prev", "_chunk_next", "_offset", CHUNK)

@@ -11,7 +11,7 @@ from lakefold.functions.buckets import bucket
 from lakefold.functions.operations import long_operation
 from lakefold.operators.compaction import (REASON, drop_copies, invalid_changes, latest_changes,
                                            latest_with_ties, valid_changes)
-from lakefold.plans.merges import accounts_merge
+from lakefold.plans.merges import current_rows
 from lakefold.session import workspace
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CDC_TIMESTAMP, CUSTOMERS, DMS_TIMESTAMP,
@@ -78,7 +78,7 @@ def bucket_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def layout_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows per bucket of the current accounts table, NULL bucket included."""
-    current = accounts_merge(spark, raw_dir)
+    current = current_rows(spark, raw_dir, BANK_ACCOUNTS)
     return (current.select(bucket("customer_id", BANK_ACCOUNTS.num_buckets).alias("bucket"))
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakefold.functions.buckets import bucket
 from lakefold.operators import history as h
 from lakefold.operators.compaction import latest_changes
-from lakefold.plans.merges import accounts_merge
+from lakefold.plans.merges import current_rows
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CDC_TIMESTAMP, CUSTOMERS, FILE_ORDER,
                            OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER)
@@ -50,7 +50,7 @@ def net_changes_between(spark: SparkSession, raw_dir: str, start: str = WINDOW_S
 def snapshot_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Net changes between the account snapshot and the current accounts table."""
     snap = read_snapshot(spark, raw_dir, ACCT).select(*ACCT.columns)
-    return h.diff_snapshots(snap, accounts_merge(spark, raw_dir), ACCT.keys, ACCT.value_columns)
+    return h.diff_snapshots(snap, current_rows(spark, raw_dir, ACCT), ACCT.keys, ACCT.value_columns)
 
 
 def deleted_keys_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def order_disagreement_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 def account_owner_moves(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accounts whose customer changed, with the buckets they move between."""
     old = read_snapshot(spark, raw_dir, ACCT).select("id", F.col("customer_id").alias("old_customer_id"))
-    new = accounts_merge(spark, raw_dir).select("id", F.col("customer_id").alias("new_customer_id"))
+    new = current_rows(spark, raw_dir, ACCT).select("id", F.col("customer_id").alias("new_customer_id"))
     n = ACCT.num_buckets
     return (old.join(new, "id")
             .where(~F.col("old_customer_id").eqNullSafe(F.col("new_customer_id")))
@@ -100,7 +100,7 @@ def impacted_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Buckets the account merge rewrites, with row counts before and after."""
     n = ACCT.num_buckets
     old = read_snapshot(spark, raw_dir, ACCT).select(*ACCT.columns)
-    new = accounts_merge(spark, raw_dir)
+    new = current_rows(spark, raw_dir, ACCT)
     changed = h.diff_snapshots(old, new, ACCT.keys, ACCT.value_columns).select("id")
     old_b = old.select("id", bucket("customer_id", n).alias("bucket"))
     new_b = new.select("id", bucket("customer_id", n).alias("bucket"))

@@ -20,7 +20,8 @@ from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
 from lakefold.sinks.bucketed import (bucket_filter, publish_staged, stage_partitions,
                                      write_bucketed)
-from lakefold.sinks.progress import record_progress
+from lakefold.sinks.progress import file_list_digest, record_progress
+from lakefold.sources.fs import exists
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CUSTOMERS, SRC_FILE, TIME_ORDER,
                            TRANSACTIONS, TableSpec)
@@ -32,6 +33,12 @@ def load_snapshot(spec: TableSpec, snapshot: DataFrame, table_path: str) -> None
                    spec.num_buckets)
 
 
+def read_current(spark: SparkSession, spec: TableSpec, table_path: str,
+                 like: DataFrame) -> DataFrame:
+    """The bucketed table, which may be empty, with the column types of ``like``."""
+    return spark.read.schema(like.select(*spec.columns).schema.add(BUCKET, "integer")).parquet(table_path)
+
+
 def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes: DataFrame,
                 work: str, batch_id: str | None = None,
                 unmatched_delete: str = IGNORE) -> dict:
@@ -46,7 +53,7 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     batch_id = batch_id or uuid.uuid4().hex[:12]
     keys = list(spec.keys)
     batch_dir = f"{work}/batches/{batch_id}"
-    resumed = _resume_batch(spark, spec, table_path, work, batch_id, batch_dir)
+    resumed = _resume_batch(spark, spec, table_path, work, batch_id, batch_dir, changes)
     if resumed is not None:
         return resumed
     by_key = spec.bucket_column in keys
@@ -70,7 +77,7 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
             f"{work}/quarantine/{spec.name}/batch={batch_id}")
     latest = spark.read.parquet(compacted)
 
-    target = spark.read.parquet(table_path)
+    target = read_current(spark, spec, table_path, changes)
     is_delete = F.col(CDC_OPERATION) == "DELETE"
     holders = target
     if by_key:
@@ -89,6 +96,7 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
                            unmatched_delete=unmatched_delete)
     merged = merged.withColumn(BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     stage_partitions(merged, f"{batch_dir}/staged", BUCKET)
+    changes.select(SRC_FILE).distinct().write.mode("overwrite").parquet(f"{batch_dir}/files")
     # Staging is complete once the list of buckets it replaces is written.
     spark.createDataFrame([(stats["last_file"], int(stats["rows"] or 0))],
                           FIGURES_SCHEMA).write.mode("overwrite").parquet(f"{batch_dir}/figures")
@@ -109,6 +117,8 @@ def _publish_batch(spark: SparkSession, spec: TableSpec, table_path: str, work:
     emptied = publish_staged(spark, schema, table_path, f"{batch_dir}/staged", staged_buckets,
                              BUCKET) if impacted else []
     figures = spark.read.schema(FIGURES_SCHEMA).parquet(f"{batch_dir}/figures").first()
+    spark.read.schema(f"{SRC_FILE} string").parquet(f"{batch_dir}/files").write.mode("append").parquet(
+        f"{work}/consumed/{spec.name}")
     record_progress(spark, f"{work}/progress", spec.name, batch_id, figures["last_file"],
                     figures["change_rows"])
     return {"batch_id": batch_id, "impacted": impacted, "emptied": emptied,
@@ -116,24 +126,30 @@ def _publish_batch(spark: SparkSession, spec: TableSpec, table_path: str, work:
 
 
 def _resume_batch(spark: SparkSession, spec: TableSpec, table_path: str, work: str,
-                  batch_id: str, batch_dir: str) -> dict | None:
+                  batch_id: str, batch_dir: str, changes: DataFrame) -> dict | None:
     """Publish a batch again from its complete staging, if it has one."""
-    from lakefold.sources.fs import exists
-
     if not exists(spark, f"{batch_dir}/staged_buckets/_SUCCESS"):
         return None
-    schema = spark.read.parquet(table_path).schema
+    schema = read_current(spark, spec, table_path, changes).schema
     return _publish_batch(spark, spec, table_path, work, batch_id, batch_dir, schema)
 
 
+def current_rows(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
+    """The rows a merge would publish, for reports: nothing is written."""
+    keys = list(spec.keys)
+    latest = latest_changes(valid_changes(read_changes(spark, raw_dir, spec), keys), keys, TIME_ORDER)
+    return apply_changes(read_snapshot(spark, raw_dir, spec).select(*spec.columns), latest, keys,
+                         spec.columns).select(*spec.columns)
+
+
 def run_merge(spark: SparkSession, raw_dir: str, spec: TableSpec, job: str,
               unmatched_delete: str = IGNORE) -> DataFrame:
     work = workspace(spark, job)
     table_path = f"{work}/{spec.name}"
     load_snapshot(spec, read_snapshot(spark, raw_dir, spec), table_path)
-    merge_batch(spark, spec, table_path, read_changes(spark, raw_dir, spec), work,
-                unmatched_delete=unmatched_delete)
-    return spark.read.parquet(table_path).select(*spec.columns)
+    changes = read_changes(spark, raw_dir, spec)
+    merge_batch(spark, spec, table_path, changes, work, unmatched_delete=unmatched_delete)
+    return read_current(spark, spec, table_path, changes).select(*spec.columns)
 
 
 def customers_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -159,19 +175,23 @@ def accounts_merge_keep_unmatched_deletes(spark: SparkSession, raw_dir: str) ->
 
 def merge_new_changes(spark: SparkSession, spec: TableSpec, table_path: str,
                       available: DataFrame, work: str) -> dict | None:
-    """Apply only the change files not yet consumed, by the saved position.
+    """Apply only the change files not yet consumed, whatever their names.
 
-    The position is the greatest file name recorded after the last
-    successful publish; a run with no newer file writes nothing.  A run that
-    fails before recording progress is simply run again.
+    The names of consumed files are stored after each successful publish, so a
+    file that lands late is applied too.  A run without new files writes
+    nothing, and a run that fails before storing the names is simply run again.
     """
-    from lakefold.sinks.progress import last_consumed
-
-    position = last_consumed(spark, f"{work}/progress", spec.name)
-    batch = available if position is None else available.where(F.col(SRC_FILE) > F.lit(position))
-    if batch.isEmpty():
+    consumed = f"{work}/consumed/{spec.name}"
+    names = available.select(SRC_FILE).distinct()
+    if exists(spark, consumed):
+        names = names.join(spark.read.schema(names.schema).parquet(consumed), SRC_FILE, "left_anti")
+    # The files are fixed once: what lands during the run waits for the next one.
+    pending = f"{work}/pending/{uuid.uuid4().hex[:12]}"
+    names.write.parquet(pending)
+    names = spark.read.schema(names.schema).parquet(pending)
+    found = names.agg(F.count("*").alias("n"), file_list_digest().alias("digest")).first()
+    if not found["n"]:
         return None
-    # Named after the position it starts from, so a rerun of an interrupted
-    # run finds that run's staging.
-    start = "start" if position is None else position.rsplit("/", 1)[-1].removesuffix(".parquet")
-    return merge_batch(spark, spec, table_path, batch, work, batch_id=f"after-{start}")
+    # Named after its files, so a rerun over the same files finds their staging.
+    return merge_batch(spark, spec, table_path, available.join(names, SRC_FILE, "left_semi"), work,
+                       batch_id=f"files-{found['n']}-{found['digest']}")

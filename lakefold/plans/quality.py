@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakefold.functions.money import to_numeric
 from lakefold.operators import constraints as c
 from lakefold.operators.compaction import drop_copies
-from lakefold.plans.merges import run_merge
+from lakefold.plans.merges import current_rows
 from lakefold.sources.raw import read_changes
 from lakefold.spec import BANK_ACCOUNTS, CUSTOMERS, ROW_IN_FILE, SRC_FILE, TRANSACTIONS
 
@@ -22,10 +22,10 @@ def money_sum(col) -> F.Column:
 
 def current_tables(spark: SparkSession, raw_dir: str, names=("customers", "bank_accounts",
                                                               "transactions")) -> dict:
-    """Run the merge of each named table once and return the published tables."""
+    """The current rows of each named table, computed without writing anything."""
     specs = {"customers": CUSTOMERS, "bank_accounts": BANK_ACCOUNTS,
              "transactions": TRANSACTIONS}
-    return {n: run_merge(spark, raw_dir, specs[n], f"{n}_current") for n in names}
+    return {n: current_rows(spark, raw_dir, specs[n]) for n in names}
 
 
 def _email_dupes(customers: DataFrame) -> DataFrame:
@@ -117,7 +117,9 @@ def customer_account_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     accounts = t["bank_accounts"]
     txn_per_account = (t["transactions"].where(F.col("account_number").isNotNull())
                        .groupBy("account_number").agg(F.count(F.lit(1)).alias("_txns")))
+    # Accounts of one customer may share a number; its transactions count once.
     acct_txns = (accounts.where(F.col("account_number").isNotNull())
+                 .select("customer_id", "account_number").distinct()
                  .join(txn_per_account, "account_number")
                  .groupBy("customer_id").agg(F.sum("_txns").alias("transactions")))
     per_customer = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(

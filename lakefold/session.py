@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of repeated keys in a JSON object the last one counts, as in most parsers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -39,12 +39,6 @@ def read_progress(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
 
 
-def last_consumed(spark: SparkSession, path: str, table_name: str) -> str | None:
-    """The greatest file name a table has consumed, or None before any batch."""
-    from lakefold.sources.fs import exists
-
-    if not exists(spark, path):
-        return None
-    row = (read_progress(spark, path).where(F.col("table_name") == table_name)
-           .agg(F.max("last_file")).first())
-    return row[0] if row else None
+def file_list_digest(name: str = "src_file"):
+    """Aggregate that tells lists of file names apart, whatever their order."""
+    return F.hex(F.sum(F.xxhash64(name).cast("decimal(38,0)")).cast("string").cast("binary"))

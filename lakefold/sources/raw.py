@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakefold.session import apply_defaults
 from lakefold.spec import TableSpec
 
 
@@ -20,6 +21,8 @@ def table_path(root: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, table: str,
              schema: StructType | None = None) -> DataFrame:
+    # Hours and dates of zone-less times must not depend on where a session runs.
+    apply_defaults(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

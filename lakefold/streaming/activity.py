@@ -17,6 +17,7 @@ from lakefold.sources.raw import stream_files
 from lakefold.spec import ACTIVITY_RECORDS
 
 RECORDS = "activity_records"
+DELIVERED = "record_id string, result string, data string, arrival_hour timestamp_ntz"
 
 
 def read_record_stream(spark: SparkSession, raw_dir: str,
@@ -33,9 +34,9 @@ def deliver(stream: DataFrame, output: str, checkpoint: str,
     hour = F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("arrival_hour")
     flagged = rec.transform_records(stream.withColumn("arrival_hour", hour), hook,
                                     keep=("arrival_hour",))
-    # One task per hour folder keeps files few and lets every core write.
+    # Most live records share one hour, so an hour is dealt to several tasks.
     tasks = stream.sparkSession.sparkContext.defaultParallelism
-    flagged = flagged.repartition(tasks, "arrival_hour")
+    flagged = flagged.repartition(tasks, "arrival_hour", F.pmod(F.hash("record_id"), F.lit(tasks)))
     query = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .partitionBy("arrival_hour").trigger(availableNow=True).start(output))
     query.awaitTermination()
@@ -46,21 +47,18 @@ def activity_stream_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
     work = workspace(spark, "activity_stream_delivery")
     output, checkpoint = f"{work}/delivered", f"{work}/_checkpoint"
     deliver(read_record_stream(spark, raw_dir), output, checkpoint)
-    return spark.read.parquet(output).select(
+    return spark.read.schema(DELIVERED).parquet(output).select(
         "record_id", "result", "data", F.col("arrival_hour").cast("timestamp_ntz"))
 
 
-def hourly_counts(decoded: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def hourly_counts(decoded: DataFrame) -> DataFrame:
     """Count INSERT activity per activity hour and normalised type.
 
-    Copies of a record are redelivered with the same arrival time, so they
-    are dropped within a watermark on arrival time, which keeps the dedup
-    state bounded.  Counts are kept for every hour with no event-time
-    watermark, so records arriving days late are still counted.
+    There is no watermark: files may land in any order and records days late,
+    and all are counted.  The state therefore remembers every record id seen;
+    use the RocksDB state store for long streams.
     """
-    deduped = (decoded.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
-               .withWatermark("_arrival", dedup_delay)
-               .dropDuplicatesWithinWatermark(["record_id"]))
+    deduped = decoded.dropDuplicates(["record_id"])
     inserts = deduped.where((F.col("operation") == "INSERT")
                             & F.col("activity_timestamp").isNotNull())
     return inserts.groupBy(
