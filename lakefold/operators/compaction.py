@@ -51,12 +51,15 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = ("id",),
     """The last change per key by ``order``, as stored; deletes stay as tombstones.
 
     Exact copies of a row compare equal, so they count once.  Callers pass
-    only valid changes: the ordering columns must not be NULL.
+    only valid changes: the ordering columns must not be NULL.  Maps can't be
+    compared; they are carried along and never decide between rows.
     """
     keys, order = list(keys), list(order)
     rest = [c for c in changes.columns if c not in keys and c not in order]
-    winner = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_winner")
-    compacted = changes.groupBy(*keys).agg(winner)
+    comparable = [c for c in rest if "map<" not in changes.schema[c].dataType.simpleString()]
+    row, rank = F.struct(*order, *rest), F.struct(*order, *comparable)
+    winner = F.max(row) if comparable == rest else F.max_by(row, rank)
+    compacted = changes.groupBy(*keys).agg(winner.alias("_winner"))
     return compacted.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in order + rest]
                             ).select(*changes.columns)
 

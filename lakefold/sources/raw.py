@@ -68,6 +68,12 @@ def stream_files(spark: SparkSession, reader, root: str, table: str) -> DataFram
     return reader.parquet(path)
 
 
+def landed_schema(spark: SparkSession, folder: str, names: str) -> StructType:
+    """All columns held by any of a folder's files whose names match ``names``."""
+    return (spark.read.option("mergeSchema", "true").option("pathGlobFilter", names)
+            .parquet(folder).schema)
+
+
 def read_full_load_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The full-load snapshot files (``LOAD*.parquet``) of one bronze table folder."""
     return spark.read.schema(schema).option("pathGlobFilter", "LOAD*.parquet").parquet(folder)
