@@ -9,8 +9,9 @@ shingles, so it is enough to index the start of each set:
   since one missing shingle breaks up to two pairs.
 
 Similar sets then share an indexed key, and at their first shared key the parts
-before it bound how much they differ. A 256-bit parity sketch bounds the
-difference too. Pairs within both bounds are verified on the full sets.
+before it bound how much they differ. Parity sketches bound the difference too:
+one of fixed size, and for long texts one that grows with the set. Pairs within
+these bounds are verified on the full sets.
 
 Equal sets are indexed once. Sets that share a key are first compared with one
 leader per key; only pairs that this leaves in different components are compared
@@ -22,6 +23,7 @@ Null and blank texts have an empty set and link with nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -43,34 +45,49 @@ PARITY_BITS = 1024
 FILTER_BITS = 1 << 20
 #: Texts that one task compares with the same leader before others take over.
 GROUP_TEXTS = 50
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+#: Letters A-Z in lower case, white space as spaces.
+FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SETS = "doc_id long, n long, key binary, rare long, keys array<long>, parity array<long>"
+#: Base of the polynomial that hashes a word, and the coefficient of each byte.
+BASE = 0xD1342543DE82EF95
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
+BLOCK_BYTES = 1 << 20
+SETS = ("doc_id long, n long, key binary, rare long, keys array<long>, parity array<long>, "
+        "wide_parity array<long>")
 
 
 class Shingler:
-    """Sets of hashed word shingles; word hashes are remembered up to ``most`` words."""
+    """Sets of hashed word shingles.
 
-    def __init__(self, words: int, most: int = 1_000_000):
+    A word's hash is a polynomial in its bytes. Differences of running sums give
+    it for all words of a text at once.
+    """
+
+    def __init__(self, words: int):
         self.words = words
-        self.most = most
-        self.known: dict[str, int] = {}
+        self._prepare(1 << 16)
+
+    def _prepare(self, length: int) -> None:
+        """Powers of the base and of its inverse for blocks of up to ``length`` bytes."""
+        self.powers, self.inverses = (np.cumprod(np.full(length + 1, b, dtype=np.uint64))
+                                      for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+    def _word_hashes(self, block: bytes) -> np.ndarray:
+        if len(block) > len(self.powers):
+            self._prepare(2 * len(block))
+        symbols = np.frombuffer(block, dtype=np.uint8)
+        spaces = np.flatnonzero(symbols == ord(" "))
+        starts, ends = np.append(0, spaces + 1), np.append(spaces, len(block))
+        starts, ends = starts[ends > starts], ends[ends > starts]
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[symbols] * self.powers[:len(block)], out=sums[1:])
+        hashes = (sums[ends] - sums[starts]) * self.inverses[starts]
+        return (hashes ^ hashes >> np.uint64(32)) * FACTOR
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Sorted distinct 64-bit hashes of the shingles of the whole text."""
-        for space in "\t\n\v\f\r":
-            text = (text or "").replace(space, " ")
-        words, known = [w for w in text.split(" ") if w], self.known
-        try:
-            hashes = [known[w] for w in words]
-        except KeyError:
-            if len(known) > self.most:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = xxhash.xxh3_64_intdigest(w.translate(LOWER))
-            hashes = [known[w] for w in words]
-        h = np.array(hashes, dtype=np.uint64)
+        content = (text or "").encode().translate(FOLDED)
+        h = np.concatenate([self._word_hashes(block) for block in _blocks(content)])
         size = min(self.words, len(h))
         if not size:
             return h
@@ -82,6 +99,18 @@ class Shingler:
         return np.unique(mixed)
 
 
+def _blocks(content: bytes) -> Iterator[bytes]:
+    """``content`` cut at spaces into blocks of about ``BLOCK_BYTES``, to bound memory."""
+    start = 0
+    while len(content) - start > BLOCK_BYTES:
+        end = content.find(b" ", start + BLOCK_BYTES)
+        if end < 0:
+            break
+        yield content[start:end]
+        start = end
+    yield content[start:]
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles occur, in counters that several shingles share."""
 
@@ -129,8 +158,17 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: float,
     return np.concatenate([singles, chained]), rare
 
 
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles, whether their number is odd.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _index(docs: DataFrame, words: int, least: float) -> DataFrame:
-    """One row per document: set size, set checksum, indexed keys and parity sketch."""
+    """One row per document: set size, set checksum, indexed keys and parity sketches."""
     frequencies = _frequencies(docs, words)
     # Counters are shared, so what they hold on average says nothing of a shingle.
     frequent = FREQUENT + 2 * float(frequencies.mean())
@@ -144,16 +182,15 @@ def _index(docs: DataFrame, words: int, least: float) -> DataFrame:
                 found = shingles(text)
                 keys, rare = index_keys(found, counts[(found % np.uint64(SKETCH_SIZE)).astype(np.int64)],
                                         frequent, least)
-                parity = np.packbits(np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64),
-                                                 minlength=PARITY_BITS) & 1).view(np.int64)
+                wide = parity_sketch(found, 1 << len(found).bit_length()) if len(found) > PARITY_BITS else []
                 rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), rare,
-                             keys.view(np.int64), parity))
+                             keys.view(np.int64), parity_sketch(found, PARITY_BITS), wide))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else
-                [pa.array([], t) for t in kinds], names=["doc_id", "n", "key", "rare", "keys", "parity"])
+                [pa.array([], t) for t in kinds], names=["doc_id", "n", "key", "rare", "keys", "parity", "wide_parity"])
 
     longs = pa.list_(pa.int64())
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), longs, longs]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), longs, longs, longs]
     return stored(docs.select("doc_id", "text").mapInArrow(describe, SETS), "shingle-keys")
 
 
@@ -213,11 +250,42 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, least: float) -> Da
                   .mapInArrow(compare, "leader long, id long"), "similar-pairs")
 
 
+def _most_differing(x: str, y: str, least: float) -> Column:
+    """In how many shingles sets of the similarity ``least`` can differ."""
+    return (1 - least) / (1 + least) * (F.col(f"{x}.n") + F.col(f"{y}.n")) + 1e-6
+
+
 def _differ_little(x: str, y: str, least: float) -> Column:
-    """Whether the parity sketches of ``x`` and ``y`` allow the similarity ``least``."""
+    """Whether sizes and fixed parity sketches of ``x`` and ``y`` allow the similarity ``least``."""
     bits = reduce(Column.__add__, (F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i]))
                                    for i in range(PARITY_BITS // 64)))
-    return bits <= (1 - least) / (1 + least) * (F.col(f"{x}.n") + F.col(f"{y}.n")) + 1e-6
+    most = _most_differing(x, y, least)
+    return (F.abs(F.col(f"{x}.n") - F.col(f"{y}.n")) <= most) & (bits <= most)
+
+
+def _differ_little_widely(x: str, y: str, least: float) -> Column:
+    """The same by the wide sketches, where both sets have one.
+
+    Sets of like size have sketches of equal length, or one of twice the other's,
+    whose halves then add up to the shorter length.
+    """
+    a, b = F.col(f"{x}.wide_parity"), F.col(f"{y}.wide_parity")
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(sketch: Column, i: Column) -> Column:
+        return F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + length), F.lit(0)))
+
+    bits = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), lambda total, i:
+                       total + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i))))
+    return F.when(length > 0, bits <= _most_differing(x, y, least)).otherwise(True)
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs ``leader``, ``id`` that the sketches don't rule out."""
+    return (pairs.join(sketches.alias("x"), F.col("leader") == F.col("x.id"))
+            .join(sketches.alias("y"), F.col("other") == F.col("y.id"))
+            .where(_differ_little("x", "y", least)).where(_differ_little_widely("x", "y", least))
+            .select("leader", F.col("other").alias("id")))
 
 
 def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
@@ -235,7 +303,7 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
     classes = stored(usable.groupBy("key").agg(F.min("doc_id").alias("id")), "equal-sets")
     one_each = usable.join(classes, (usable["doc_id"] == classes["id"]) & (usable["key"] == classes["key"])
                            ).drop("doc_id", "key")
-    sketches = stored(one_each.select("id", "n", "rare", "parity"), "parity-sketches")
+    sketches = stored(one_each.select("id", "n", "rare", "parity", "wide_parity"), "parity-sketches")
     by_place = Window.partitionBy("key").orderBy("place", "id")
     entries = stored(one_each.select("id", "keys", F.posexplode("keys").alias("place", "key"))
                      .select("id", "key", "place", F.get("keys", F.col("place") - 1).alias("before"))
@@ -243,11 +311,8 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
                      .withColumn("next", F.lead("id").over(by_place))
                      .where((F.col("id") != F.col("leader")) | F.col("next").isNotNull()).drop("next"),
                      "shared-entries")
-    stars = (entries.where("id <> leader").select("leader", F.col("id").alias("other")).distinct()
-             .join(sketches.alias("x"), F.col("leader") == F.col("x.id"))
-             .join(sketches.alias("y"), F.col("other") == F.col("y.id"))
-             .where(_differ_little("x", "y", least)).select("leader", F.col("other").alias("id")))
-    near_leaders = _verified(stars, docs, words, least)
+    stars = entries.where("id <> leader").select("leader", F.col("id").alias("other")).distinct()
+    near_leaders = _verified(_plausible(stars, sketches, least), docs, words, least)
     groups = stored(components(near_leaders), "leader-groups")
 
     placed = (entries.join(groups, "id", "left")
@@ -264,12 +329,12 @@ def link_texts(docs: DataFrame, words: int, least: float) -> DataFrame:
                     | (F.col("x.before") != F.col("y.before")))
     differing = (F.col("x.singles") + F.col("y.singles")
                  + F.greatest("x.pairs", "y.pairs") / 2)
-    near = differing <= (1 - least) / (1 + least) * (F.col("x.n") + F.col("y.n")) + 1e-6
+    near = differing <= _most_differing("x", "y", least)
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                   & (F.col("x.component") != F.col("y.component")) & first_shared & near
                   & _differ_little("x", "y", least)).select(
-        F.col("x.id").alias("leader"), F.col("y.id").alias("id")).distinct()
-    links = near_leaders.unionByName(_verified(rest, docs, words, least))
+        F.col("x.id").alias("leader"), F.col("y.id").alias("other")).distinct()
+    links = near_leaders.unionByName(_verified(_plausible(rest, sketches, least), docs, words, least))
     linked = classes.join(components(links), "id", "left").select(
         "key", F.coalesce("component_id", "id").alias("component_id"))
     return rows.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key")).join(
