@@ -12,7 +12,6 @@ Null and empty texts are packed as documents that hold only the end id.
 
 from __future__ import annotations
 
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -28,8 +27,8 @@ from lakefold.llm.tables import read_table
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 CAPACITY = 2048
 END_ID = 1
-ROWS_PER_BATCH = 10_000
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+ROWS_PER_BATCH = 1_000  # a few MB of ids
+PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 Piece = tuple[object, int, int]  # item, start, length
@@ -96,14 +95,17 @@ def _encoder(ranks: bytes) -> ByteEncoder:
 
 def pack_texts(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY,
                end_id: int = END_ID) -> DataFrame:
-    """One row per piece: where it starts in its document and in its sequence.
+    """One row per piece: its token ids, and where it starts in its document and its sequence.
 
+    ``ids`` holds little-endian unsigned 32-bit numbers. The pieces of a
+    ``sequence_id`` in the order of ``offset`` make up that training sequence.
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Rows that
     repeat are packed as documents of their own.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
-    names = [field.split()[0] for field in PIECES.split(", ")]
-    schema = pa.schema([(name, pa.int64()) for name in names])
+    fields = [field.split() for field in PIECES.split(", ")]
+    schema = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64())
+                        for name, kind in fields])
     end = array("I", [end_id]).tobytes()
 
     def pack(batches):
@@ -116,15 +118,15 @@ def pack_texts(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY,
             for pieces in sequences:
                 offset = 0
                 for (doc_id, ids), start, length in pieces:
-                    rows.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]),
+                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)],
                                  len(ids) // 4, sequence_id, offset))
                     offset += length
                 sequence_id += 1
 
         def taken():
             batch = pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * len(names))],
-                schema=schema)
+                [pa.array(c, kind) for c, kind in
+                 zip(zip(*rows) if rows else [()] * len(schema), schema.types)], schema=schema)
             rows.clear()
             return batch
 
@@ -142,5 +144,7 @@ def pack_texts(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY,
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_texts(read_table(spark, folder, "documents"), vocabulary_file(BYTE_VOCABULARY))
+    """All documents packed into sequences of at most 2048 tokens, with checksums of the ids."""
+    pieces = pack_texts(read_table(spark, folder, "documents"), vocabulary_file(BYTE_VOCABULARY))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

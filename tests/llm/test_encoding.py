@@ -12,7 +12,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakefold.llm.encoding import ByteEncoder, vocabulary_file
-from lakefold.llm.packing import BYTE_VOCABULARY, HarmonicPacker, pack_texts
+from lakefold.llm.packing import (BYTE_VOCABULARY, HarmonicPacker, pack_texts,
+                                  packed_documents)
 from lakefold.llm.tree_encoding import WORD_VOCABULARY, TreeEncoder, cut, encode_texts
 
 # Made up for the tests: characters that tokenizers treat in special ways (other spaces, combining
@@ -100,7 +101,7 @@ def test_packed_pieces_hold_every_id(spark):
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
             assert r.start == at and r.doc_tokens == len(ids)
             at += r.length
-            assert r.ids_crc32 == zlib.crc32(ids[r.start:at].tobytes())
+            assert r.ids == ids[r.start:at].tobytes()
         assert at == len(ids)
     ends = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
@@ -108,3 +109,15 @@ def test_packed_pieces_hold_every_id(spark):
         ends[r.sequence_id] = r.offset + r.length
     assert all(n == 2048 or n & (n - 1) == 0 for n in ends.values())
     assert pack_texts(docs.limit(0), vocabulary_file(BYTE_VOCABULARY)).count() == 0
+
+
+def test_packed_documents_hold_checksums_of_the_ids(spark, tmp_path):
+    texts = ["a b", "word " * 3000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    _, encode = ids_of("byte_bpe_50k.json")
+    rows = packed_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {0, 1}
+    for r in rows:
+        ids = np.array([*encode(texts[r.doc_id]), 1], "<u4")[r.start:r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(ids.tobytes())
