@@ -27,9 +27,10 @@ from lakefold.llm.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PART_CHARS = 16_384
+ROWS_PER_BATCH = 1_000
 WORD_END = "</w>"
 
-ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 PART = "doc_id long, text_key string, part long, head string, body binary, tail string"
 
 
@@ -147,17 +148,17 @@ def cut(text: str, most: int) -> list[str]:
     return cut(text[:middle], most) + cut(text[middle:], most)
 
 
-def _digests(encoder: TreeEncoder, doc_id: int, ids: np.ndarray) -> dict:
-    return {"doc_id": doc_id, "n_tokens": len(ids),
-            "ids_sha256": hashlib.sha256(ids.tobytes()).hexdigest(),
-            "decoded_sha256": hashlib.sha256(encoder.decode(ids).encode()).hexdigest()}
+def _encoded(encoder: TreeEncoder, doc_id: int, ids: np.ndarray) -> dict:
+    return {"doc_id": doc_id, "n_tokens": len(ids), "ids": ids.tobytes(),
+            "decoded": encoder.decode(ids)}
 
 
 def encode_texts(docs: DataFrame, definition: bytes, part_chars: int = PART_CHARS) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text, for every row.
+    """``doc_id``, ``n_tokens``, ``ids`` and the text ``decoded`` from them, for every row.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Rows may
-    repeat and ids may be null: each row gives one result row.
+    ``ids`` holds little-endian unsigned 32-bit numbers. ``docs`` has
+    ``doc_id`` and ``text``; other columns are ignored. Rows may repeat and
+    ``doc_id`` may be null: each row gives one result row.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -167,9 +168,11 @@ def encode_texts(docs: DataFrame, definition: bytes, part_chars: int = PART_CHAR
     def encode_short(batches):
         encoder = _encoder(shipped.value)
         for batch in batches:
-            rows = [_digests(encoder, i, encoder.join_all([encoder.part(t)]))
-                    for i, t in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_pylist(rows, result_schema)
+            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
+                part = batch.slice(start, ROWS_PER_BATCH)
+                rows = [_encoded(encoder, i, encoder.join_all([encoder.part(t)]))
+                        for i, t in zip(*(c.to_pylist() for c in part.columns))]
+                yield pa.RecordBatch.from_pylist(rows, result_schema)
 
     def cut_long(batches):
         for batch in batches:
@@ -199,7 +202,7 @@ def encode_texts(docs: DataFrame, definition: bytes, part_chars: int = PART_CHAR
         copies = sum(r["part"] == 0 for r in rows)
         ids = encoder.join_all([encoder.restored(r["head"], r["body"], r["tail"])
                                 for r in rows[::copies]])
-        return pa.Table.from_pylist([_digests(encoder, rows[0]["doc_id"], ids)] * copies,
+        return pa.Table.from_pylist([_encoded(encoder, rows[0]["doc_id"], ids)] * copies,
                                     result_schema)
 
     text = pa.field("text", pa.string())
@@ -209,7 +212,7 @@ def encode_texts(docs: DataFrame, definition: bytes, part_chars: int = PART_CHAR
     part_schema = pa.schema([*key, pa.field("head", pa.string()), pa.field("body", pa.binary()),
                              pa.field("tail", pa.string())])
     result_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
-                               ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+                               ("ids", pa.binary()), ("decoded", pa.string())])
 
     short = texts.where(~is_long).mapInArrow(encode_short, ENCODED)
     parts = (texts.where(is_long)
@@ -220,4 +223,6 @@ def encode_texts(docs: DataFrame, definition: bytes, part_chars: int = PART_CHAR
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count and digests of its ids and decoded text."""
-    return encode_texts(read_table(spark, folder, "documents"), vocabulary_file(WORD_VOCABULARY))
+    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary_file(WORD_VOCABULARY))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

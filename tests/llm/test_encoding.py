@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from lakefold.llm.encoding import ByteEncoder, vocabulary_file
 from lakefold.llm.packing import (BYTE_VOCABULARY, HarmonicPacker, pack_texts,
                                   packed_documents)
-from lakefold.llm.tree_encoding import WORD_VOCABULARY, TreeEncoder, cut, encode_texts
+from lakefold.llm.tree_encoding import (WORD_VOCABULARY, TreeEncoder, cut, encode_texts,
+                                        encoded_documents)
 
 # Made up for the tests: characters that tokenizers treat in special ways (other spaces, combining
 # marks, contractions, letters that change when lowered).
@@ -47,22 +48,29 @@ def test_joined_parts_equal_the_whole_encoding(tree, letters):
         assert tree.join_all(parts).tolist() == expected(text)
 
 
-def test_encoded_rows_equal_the_library(spark):
+def test_encoded_rows_equal_the_library(spark, tmp_path):
     rng = random.Random(3)
     texts = [None, "", " ", "a", "a", "x" * 5000, *(odd_text(rng, 900) for _ in range(20))]
     ids = [None, *range(1, 4), 3, *range(5, len(texts))]
     docs = spark.createDataFrame(list(zip(ids, texts, texts)), "doc_id long, text string, part string")
     tokenizer, encode = ids_of(WORD_VOCABULARY)
 
-    def digest(doc_id, text):
+    def row(doc_id, text):
         found = encode(text or "")
-        decoded = tokenizer.decode(found, skip_special_tokens=False)
-        return (doc_id, len(found), hashlib.sha256(np.array(found, "<u4").tobytes()).hexdigest(),
+        return (doc_id, len(found), np.array(found, "<u4").tobytes(),
+                tokenizer.decode(found, skip_special_tokens=False))
+
+    def digests(doc_id, n_tokens, found, decoded):
+        return (doc_id, n_tokens, hashlib.sha256(found).hexdigest(),
                 hashlib.sha256(decoded.encode()).hexdigest())
 
+    expected = [row(*r) for r in zip(ids, texts)]
     got = encode_texts(docs, vocabulary_file(WORD_VOCABULARY), part_chars=200).collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(str(digest(*r)) for r in zip(ids, texts))
+    assert sorted(str((r[0], r[1], bytes(r[2]), r[3])) for r in got) == sorted(map(str, expected))
     assert encode_texts(docs.limit(0), vocabulary_file(WORD_VOCABULARY)).count() == 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = encoded_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str(digests(*r)) for r in expected)
 
 
 def test_byte_encoder_equals_the_library():
