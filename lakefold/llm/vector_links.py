@@ -8,7 +8,10 @@ pairs found are verified exactly. A pair within range in several blocks counts
 in the first of them only.
 
 For the range join a block's first coordinate is cut into strips that hold
-about equally many vectors. Equal vectors are joined once, with their number.
+about equally many vectors. Those at home in a strip and its visitors from the
+strips below are dealt into parts of bounded size, and joined part by part, so
+no task has to hold more than two parts, however large the table or a cluster
+in it. Equal vectors are joined once, with their number.
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing; rows with a null id link with nothing either.
 """
@@ -16,6 +19,7 @@ nothing; rows with a null id link with nothing either.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ from lakefold.llm.components import components
 from lakefold.llm.tables import read_table, stored
 
 BLOCKS = 4
-STRIP_ROWS = 4096
+STRIP_ROWS = 4096       # a part holds about twice as many at most
+PLACES_AT_ONCE = 1_000_000
 LEAST_COSINE = 0.95
 #: Rounding differs between ways to compute a distance; pairs this near the limit are verified.
 SLACK = 1e-9
@@ -62,8 +67,8 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return root
 
 
-def links_in_strip(ids, counts, vectors, home, block, edges, least_cosine):
-    """Links between the vectors at home in a strip, and from visitors to them.
+def links_in_strip(ids, counts, vectors, home, across, block, edges, least_cosine):
+    """Links among the vectors at home or, if ``across``, from the others to them.
 
     Returns, for each vector with links here, its id, the number of rows it
     links with, and the smallest id that its links reach.
@@ -74,15 +79,16 @@ def links_in_strip(ids, counts, vectors, home, block, edges, least_cosine):
     part = vectors[:, edges[block]:edges[block + 1]]
     squares = (part ** 2).sum(axis=1)
     at_home = np.flatnonzero(home)
+    others = np.flatnonzero(~home) if across else at_home
     n_links, pairs = np.zeros(len(ids), dtype=np.int64), []
     step = max(1, 4_000_000 // max(len(at_home), 1))
-    for first in range(0, len(ids), step):
-        rows = slice(first, first + step)
+    for first in range(0, len(others), step):
+        rows = others[first:first + step]
         near = squares[rows, None] + squares[at_home] - 2 * part[rows] @ part[at_home].T
         i, j = np.nonzero(near <= budget[block])
-        i, j = i + first, at_home[j]
-        once = ~home[i] | (i < j)
-        i, j = i[once], j[once]
+        i, j = rows[i], at_home[j]
+        if not across:
+            i, j = i[i < j], j[i < j]
         for start in range(0, len(i), 100_000):
             a, b = i[start:start + 100_000], j[start:start + 100_000]
             x, y = vectors[a], vectors[b]
@@ -116,9 +122,10 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
 
     def rotate(batches):
         for batch in batches:
-            size, numbers, leads = [], [], []
+            size, numbers, leads, deal = [], [], [], []
             for vector in batch.column("embedding").to_pylist():
                 x = np.array(vector, dtype=np.float64)
+                deal.append(zlib.crc32(x.tobytes()))
                 x /= np.abs(x).max()
                 x = x / np.linalg.norm(x) @ rotation_of(len(x))
                 size.append(len(x))
@@ -127,8 +134,9 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
                 leads.append(np.pad(lead, (0, blocks - len(lead))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("first_id"), batch.column("copies"), pa.array(size, pa.int64()),
-                 pa.array(numbers, pa.binary()), pa.array(leads, pa.list_(pa.float64()))],
-                names=["first_id", "copies", "size", "numbers", "leads"])
+                 pa.array(numbers, pa.binary()), pa.array(leads, pa.list_(pa.float64())),
+                 pa.array(deal, pa.int64())],
+                names=["first_id", "copies", "size", "numbers", "leads", "deal"])
 
     rotations: dict[int, np.ndarray] = {}
 
@@ -138,45 +146,82 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
         return rotations[size]
 
     rotated = stored(distinct.mapInArrow(
-        rotate, "first_id long, copies long, size long, numbers binary, leads array<double>"),
+        rotate, "first_id long, copies long, size long, numbers binary, leads array<double>, deal long"),
         "rotated-vectors")
     strips = max(1, math.ceil(rotated.count() / strip_rows))
     ranks = [i / strips for i in range(1, strips)]
-    bounds = rotated.agg(*(F.percentile_approx(F.col("leads")[b], ranks or [0.5], 10_000)
+    bounds = rotated.agg(*(F.percentile_approx(F.col("leads")[b], ranks or [0.5],
+                                                max(10_000, 10 * strips))
                            for b in range(blocks))).first()
     bounds = [np.array(b if ranks and b else [], dtype=np.float64) for b in bounds]
 
-    def place(batches):
-        """Each vector once at home in every block, and as a visitor in the strips above."""
+    def reached(batch, b):
+        """First and last strip of every vector in a block; where it lacks the block, none."""
+        leads = np.array(batch.column("leads").to_pylist()).reshape(-1, blocks)[:, b]
+        sizes, which = np.unique(batch.column("size").to_numpy(), return_inverse=True)
+        share = np.array([np.diff(block_edges(n, blocks))[b] / n if b < n else -1 for n in sizes])[which]
+        reach = np.sqrt(np.maximum((2 - 2 * least_cosine) * share + SLACK, 0))
+        low = np.searchsorted(bounds[b], leads)
+        return low, np.where(share < 0, low - 1, np.searchsorted(bounds[b], leads + reach))
+
+    def count(batches):
+        """How many vectors have their first and their last strip where."""
+        ends = np.zeros((2, blocks, strips), dtype=np.int64)
         for batch in batches:
-            size = batch.column("size").to_numpy()
-            leads = np.array(batch.column("leads").to_pylist()).reshape(-1, blocks)
+            for b in range(blocks if batch.num_rows else 0):
+                low, high = reached(batch, b)
+                for total, strip in zip(ends[:, b], (low, high)):
+                    total += np.bincount(strip[high >= low], minlength=strips)
+        block, strip = np.nonzero(ends.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (block, strip, *ends[:, block, strip])],
+                                         names=["block", "strip", "first", "last"])
+
+    first, last = np.zeros((2, blocks, strips), dtype=np.int64)
+    for r in (rotated.select("size", "leads").mapInArrow(count, "block long, strip long, first long, last long")
+              .groupBy("block", "strip").agg(F.sum("first"), F.sum("last")).collect()):
+        first[r[0], r[1]], last[r[0], r[1]] = r[2], r[3]
+    visitors = first.cumsum(axis=1) - last.cumsum(axis=1) + last - first
+    home_parts, visitor_parts = (-(-n // (2 * strip_rows)) for n in (first, visitors))
+
+    def place(batches):
+        """Each vector in every pair of parts that it is joined in.
+
+        A strip's parts are numbered, those at home first. Each part at home is
+        joined with itself and with all later parts.
+        """
+        step = max(1, PLACES_AT_ONCE // strips)
+        for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
+            deal = batch.column("deal").to_numpy()
             for b in range(blocks):
-                share = np.array([np.diff(block_edges(n, blocks))[b] / n if b < n else -1 for n in size])
-                reach = np.sqrt(np.maximum((2 - 2 * least_cosine) * share + SLACK, 0))
-                low = np.searchsorted(bounds[b], leads[:, b])
-                high = np.searchsorted(bounds[b], leads[:, b] + reach)
-                n = np.where(share < 0, 0, high - low + 1)
-                row = np.repeat(np.arange(len(size)), n)
+                low, high = reached(batch, b)
+                n = high - low + 1
+                row = np.repeat(np.arange(len(n)), n)
                 strip = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                at_home, of_home, of_visitors = strip == low[row], home_parts[b, strip], visitor_parts[b, strip]
+                part = np.where(at_home, deal[row] % np.maximum(of_home, 1),
+                                of_home + deal[row] % np.maximum(of_visitors, 1))
+                n = np.where(at_home, of_home + of_visitors, of_home)
+                other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                row, strip, part = (np.repeat(x, n) for x in (row, strip, part))
                 for start in range(0, len(row), 10_000):
-                    r, s = row[start:start + 10_000], strip[start:start + 10_000]
+                    r, s, p, o = (x[start:start + 10_000] for x in (row, strip, part, other))
                     taken = batch.select(["first_id", "copies", "size", "numbers"]).take(pa.array(r))
                     yield pa.RecordBatch.from_arrays(
-                        [*taken.columns, pa.array(np.full(len(r), b)), pa.array(s), pa.array(s == low[r])],
-                        names=[*taken.schema.names, "block", "strip", "home"])
+                        [*taken.columns, *map(pa.array, (np.full(len(r), b), s, np.minimum(p, o),
+                                                         np.maximum(p, o), o >= p))],
+                        names=[*taken.schema.names, "block", "strip", "part", "other", "home"])
 
     def link(key, table):
         size, block = key[0].as_py(), key[1].as_py()
         numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist())).reshape(-1, size)
         found = links_in_strip(table.column("first_id").to_numpy(), table.column("copies").to_numpy(),
-                               numbers, table.column("home").to_numpy(), block,
-                               block_edges(size, blocks), least_cosine)
+                               numbers, table.column("home").to_numpy(), key[3] != key[4],
+                               block, block_edges(size, blocks), least_cosine)
         return pa.table(dict(zip(["id", "links", "root"], found)))
 
     placed = rotated.mapInArrow(place, "first_id long, copies long, size long, numbers binary, "
-                                       "block long, strip long, home boolean")
-    found = stored(placed.groupBy("size", "block", "strip").applyInArrow(
+                                       "block long, strip long, part long, other long, home boolean")
+    found = stored(placed.groupBy("size", "block", "strip", "part", "other").applyInArrow(
         link, "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select("id", "root"))
