@@ -3,9 +3,11 @@
 Paths of a host form a tree of segments. Segments that are rare among their
 siblings (ids, dates, titles) become wildcards, which leaves few templates per
 host. Addresses that a rule judges are the labels: a template's share of blocked
-addresses, smoothed, decides for the addresses without a rule. A template that
-behaves like the same template on other hosts is merged with them first, so
-hosts with few labels still get a verdict. Only DataFrame functions are used.
+addresses, smoothed, decides for the addresses without a rule. Sibling templates
+of a host whose shares agree are merged first. A template that behaves like the
+same template on other hosts is merged with them, so hosts with few labels still
+get a verdict; what all hosts share is smoothed towards the share of all labels,
+so a few labels alone never block a template. Only DataFrame functions are used.
 
 Null addresses, and text without ``://``, have an empty host and path. Where
 nothing is known about a template, its addresses are allowed.
@@ -16,10 +18,10 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakefold.llm.tables import read_table
+from lakefold.llm.tables import read_table, stored
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ RULES = [
 # hosts together, or on its own host, where it must also occur a few times.
 LITERAL_SHARE = 0.05
 LITERAL_COUNT = 5
-PRIOR_LABELS = 10      # labels that the shared rate counts for when smoothing a template's own
+PRIOR_LABELS = 10      # labels that the wider rate counts for when smoothing a narrower one
 SIMILAR_Z = 2.0        # standard errors within which two block rates count as the same
 BLOCK_PURITY = 0.8
 
@@ -94,22 +96,46 @@ def path_templates(paths: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("part")), lambda p: p["name"]), "/").alias("template"))
 
 
+def merged_siblings(own: DataFrame) -> DataFrame:
+    """``host``, ``template``, and the labels ``n`` and ``bad`` of all siblings that agree with it.
+
+    In the order of their rates, siblings are merged until the next one's rate
+    differs by more than chance. Templates without labels stay alone.
+    """
+    node = ["host", "parent", F.col("n") > 0]
+    by_rate = Window.partitionBy(*node).orderBy(F.col("bad") / F.greatest("n", F.lit(1)), "template")
+    last_n, last_bad = F.lag("n").over(by_rate), F.lag("bad").over(by_rate)
+    both = (F.col("bad") + F.col("last_bad")) / (F.col("n") + F.col("last_n"))
+    error = F.sqrt(both * (1 - both) * (1 / F.col("n") + 1 / F.col("last_n")))
+    differs = F.col("bad") / F.col("n") - F.col("last_bad") / F.col("last_n") > SIMILAR_Z * error
+    siblings = (own.withColumn("parent", F.regexp_extract("template", "^(.*/)", 1))
+                .withColumns({"last_n": last_n, "last_bad": last_bad})
+                .withColumn("differs", F.when((F.col("n") > 0) & (F.col("last_n") > 0), differs)
+                            .otherwise(False).cast("int"))
+                .withColumn("branch", F.sum("differs").over(by_rate)))
+    branch = Window.partitionBy(*node, "branch")
+    return siblings.select("host", "template", F.sum("n").over(branch).alias("n"),
+                           F.sum("bad").over(branch).alias("bad"))
+
+
 def template_verdicts(labelled: DataFrame) -> DataFrame:
     """``host``, ``template`` and ``blocked``: whether its smoothed purity calls for a block.
 
     ``labelled`` has ``host``, ``template``, the numbers of labels ``n`` and of
     blocked ones ``bad`` (both 0 where no rule fits).
     """
-    own = labelled.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    own = stored(labelled.groupBy("host", "template").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad")), "template-labels")
+    every = own.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias("overall"))
     shared = own.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    rate = F.when(F.col("all_n") > 0, F.col("all_bad") / F.col("all_n")).otherwise(0.0)
+    rate = (F.col("all_bad") + PRIOR_LABELS * F.col("overall")) / (F.col("all_n") + PRIOR_LABELS)
     error = F.sqrt((rate * (1 - rate) + 1 / (F.col("all_n") + 1))
                    / F.greatest(F.col("n"), F.lit(1)))
     similar = F.abs(F.col("bad") / F.greatest(F.col("n"), F.lit(1)) - rate) <= SIMILAR_Z * error
     purity = F.when((F.col("n") == 0) | similar, rate).otherwise(
         (F.col("bad") + PRIOR_LABELS * rate) / (F.col("n") + PRIOR_LABELS))
-    return own.join(shared, "template").select("host", "template",
-                                               (purity >= BLOCK_PURITY).alias("blocked"))
+    return merged_siblings(own).join(shared, "template").crossJoin(F.broadcast(every)).select(
+        "host", "template", (purity >= BLOCK_PURITY).alias("blocked"))
 
 
 def judge_pages(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
