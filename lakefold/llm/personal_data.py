@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -76,14 +78,22 @@ def _term(word: str) -> str:
 
 
 def _near(text: str, known: list[spans.Span]) -> list[dict]:
-    """The terms around every protected value, with a checksum of these surroundings."""
+    """The terms around every protected value, with a checksum of these surroundings.
+
+    Words that belong to a protected value themselves are no terms.
+    """
     rows = []
+    starts, reach = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
+
+    def words(low: int, high: int) -> list[tuple[str, bool]]:
+        return [(m[0], (i := bisect_left(starts, low + m.end())) == 0 or reach[i - 1] <= low + m.start())
+                for m in WORD.finditer(text[low:high])]
+
     for kind, start, end in known:
-        around = (text[max(start - 200, 0):start].split()[-NEAR_WORDS:]
-                  + text[end:end + 200].split()[:NEAR_WORDS])
-        terms = {_term(w) for w in around if not any(c.isdigit() or c == "@" for c in w)} - {""}
+        around = words(max(start - 200, 0), start)[-NEAR_WORDS:] + words(end, end + 200)[:NEAR_WORDS]
+        terms = {_term(word) for word, free in around if free} - {""}
         value = re.sub(r"[ ()-]", "", text[start:end]).lower()
-        context = xxhash.xxh3_64_intdigest(" ".join(around)) >> 1
+        context = xxhash.xxh3_64_intdigest(" ".join(word for word, _ in around)) >> 1
         rows += [{"value": f"{kind} {value}", "term": t, "context": context} for t in sorted(terms)]
     return rows
 
