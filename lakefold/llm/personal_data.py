@@ -154,8 +154,8 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(found.join(terms, "term", "left_semi"), "term-places")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``patterns`` and ``all``: spans as text, for every row of ``docs``."""
+def _found(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``patterns`` and ``all`` for every row of ``docs``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
     rows = _scan(texts)
@@ -187,7 +187,37 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     a, b = rows.alias("a"), stored(extra, "revealing-terms").alias("b")
     joined = a.join(b, F.expr("a.doc_id <=> b.doc_id and a.text_key = b.text_key"), "left")
-    return joined.select("a.doc_id", "patterns", merged("patterns", "terms").alias("all"))
+    return joined.select("a.doc_id", "a.text_key", "patterns", merged("patterns", "terms").alias("all"))
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``patterns`` and ``all``: spans as text, for every row of ``docs``."""
+    return _found(docs).drop("text_key")
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data and revealing terms in ``text`` replaced by their kind.
+
+    A column ``n_chars`` is brought in line with the new text.
+    """
+    import pandas as pd
+
+    @F.pandas_udf("binary")
+    def key(texts):
+        return pd.Series([xxhash.xxh3_128_digest(t or "") for t in texts], dtype=object)
+
+    @F.pandas_udf("string")
+    def mask(texts, found):
+        return pd.Series([t if t is None or not s else spans.masked(t, spans.read(s))
+                          for t, s in zip(texts, found)], dtype=object)
+
+    found = _found(docs).where(F.col("all") != "").dropDuplicates(["doc_id", "text_key"]).alias("f")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       key("text").alias("key"))
+    out = rows.join(found, F.expr("id <=> f.doc_id and key = f.text_key"), "left").select(
+        "row", mask("row.text", "all").alias("text"))
+    columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
