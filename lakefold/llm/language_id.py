@@ -21,7 +21,7 @@ from lakefold.llm.context_trees import TreeSet, text_grams
 from lakefold.llm.quality_classifier import held_out
 from lakefold.llm.tables import read_table
 
-#: At most this many documents of each language are learnt from.
+#: About this many documents of each language are learnt from, or all if there are fewer.
 TRAINING_DOCUMENTS = 2_000
 #: At most this many languages are learnt, those with the most documents.
 LANGUAGES = 64
@@ -34,16 +34,15 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
                   languages: int = LANGUAGES, model_grams: int = MODEL_GRAMS) -> TreeSet:
     """Trees for the languages in ``lang``, from rows that are not held out.
 
-    The sample takes the ids with the smallest hashes, so it is the same on
-    every run. Rows without an id, a language or a text teach nothing.
+    The sample is drawn by the hash of the id, so it is the same on every run. Rows without an id, a language or a text teach nothing.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    learnt = [row["lang"] for row in
-              usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()]
-    usable = usable.where(F.col("lang").isin(learnt))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
-              .where(F.col("n") <= documents).select("doc_id", "lang").distinct())
+    sizes = (usable.groupBy("lang").agg(F.count("*").alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(languages).collect())
+    if not sizes:
+        return TreeSet({})
+    share = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, documents / n)))[F.col("lang")]
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31) < share)
 
     def count(batches):
         for batch in batches:
@@ -56,12 +55,11 @@ def fit_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
                         [pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n)],
                         names=["lang", "gram", "n"])
 
-    counts = (usable.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
-              .select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+    counts = (sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     kept = (counts.withColumn("place", F.row_number().over(frequent))
-            .where(F.col("place") <= model_grams // max(len(learnt), 1)).drop("place")
+            .where(F.col("place") <= model_grams // len(sizes)).drop("place")
             .toArrow().to_pandas())
     return TreeSet({lang: (rows["gram"].to_numpy(), rows["n"].to_numpy())
                     for lang, rows in kept.groupby("lang")})
