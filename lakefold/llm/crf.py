@@ -26,18 +26,32 @@ class Crf:
     def _scores(self, tokens: Sequence) -> np.ndarray:
         return np.array([self.emission[f].sum(axis=0) for f in tokens])
 
-    def decode(self, tokens: Sequence) -> list[int]:
-        """The most likely states, by Viterbi's algorithm."""
-        scores, moves = self._scores(tokens), self.transition + FORBIDDEN
-        best, back = moves[0] + scores[0], []
-        for row in scores[1:]:
-            ways = best[:, None] + moves[1:]
-            back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        states = [int(best.argmax())]
+    def decode(self, scores: np.ndarray) -> list[int]:
+        """The most likely states of a sequence, given each token's score in each state.
+
+        Viterbi's algorithm, written out for the three states, as it runs over every
+        token of a corpus.
+        """
+        (to_o, to_b, _), (oo, ob, _), (bo, bb, bi), (io, ib, ii) = self.transition.tolist()
+        back = []
+        o, b, i = 0.0, -1e9, -1e9
+        for k, (score_o, score_b, score_i) in enumerate(scores.tolist()):
+            if k == 0:
+                o, b = to_o + score_o, to_b + score_b
+                continue
+            from_o, best_o = (OUTSIDE, o + oo) if o + oo >= b + bo else (BEGIN, b + bo)
+            if i + io > best_o:
+                from_o, best_o = INSIDE, i + io
+            from_b, best_b = (OUTSIDE, o + ob) if o + ob >= b + bb else (BEGIN, b + bb)
+            if i + ib > best_b:
+                from_b, best_b = INSIDE, i + ib
+            from_i, best_i = (BEGIN, b + bi) if b + bi >= i + ii else (INSIDE, i + ii)
+            back.append((from_o, from_b, from_i))
+            o, b, i = best_o + score_o, best_b + score_b, best_i + score_i
+        states = [max((o, -OUTSIDE), (b, -BEGIN), (i, -INSIDE))[1] * -1]
         for previous in reversed(back):
-            states.append(int(previous[states[-1]]))
-        return states[::-1]
+            states.append(previous[states[-1]])
+        return states[::-1] if len(scores) else []
 
     def gradient(self, tokens: Sequence, states: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected states of each token, and moves, under the model."""

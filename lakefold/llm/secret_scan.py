@@ -4,27 +4,26 @@ Three patterns find assignments, access key ids and long hexadecimal strings.
 A linear-chain conditional random field then tags tokens as the begin or inside
 of a secret, or outside, from their shape, the words around them and the file
 they stand in. It learns from what the patterns find in a bounded sample of
-documents. Each of those secrets is also taught in another alphabet and without
-its surroundings, so that the field recognises forms that the patterns don't cover.
+documents. Each of those secrets is also taught in other alphabets and without its
+surroundings, so that the field recognises forms that the patterns don't cover.
 
-Only tokens that hold a digit or are long can be tagged; all others are outside
-by definition, which splits a text into short sequences. Null texts count as
-empty, and have no secrets.
+Every word of a text is a token, and all tokens are decoded together. Null texts
+count as empty, and have no secrets. Rows that repeat are scanned like any others.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.llm import spans
 from lakefold.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, Sequence, fit
-from lakefold.llm.tables import read_table
+from lakefold.llm.tables import read_table, stored
 
 KINDS = ["assign", "access", "hex", "secret"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -32,11 +31,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: At most this many documents are used for fitting.
+#: About this many documents are used for fitting.
 TRAINING_DOCUMENTS = 20_000
-FEATURES = 1 << 12
-LONG_TOKEN = 24
-TOKEN = re.compile(rf"(?<!\S)(?:[^\s0-9]*[0-9]\S*|\S{{{LONG_TOKEN},}})")
+#: Of their stretches with a secret, and of those without, at most this many are learnt from.
+TRAINING_STRETCHES = 1_500
+NEAR = 3                    # tokens on each side of the one that a stretch is about
+CODES = 1 << 14             # hashed names of features; neighbouring words have as many for each place
+FEATURES = 4 * CODES
+CACHED_WORDS = 1 << 20
 QUOTES = "\"'`,;()[]{}<>"
 WORD = re.compile(r"\S+")
 
@@ -49,83 +51,147 @@ def pattern_spans(text: str) -> list[spans.Span]:
     return spans.in_order(found, KINDS)
 
 
-def _hashed(name: str) -> int:
-    return zlib.crc32(name.encode()) % FEATURES
+def _code(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % CODES
 
 
-def _features(token: str, before: list[str], after: list[str], file: list[str]) -> list[int]:
-    """Shape of the token, the words around it, and the file's own features."""
-    core = token.strip(QUOTES)
-    n = max(len(core), 1)
-    digits = sum(c.isdigit() for c in core)
-    upper, lower = sum(c.isupper() for c in core), sum(c.islower() for c in core)
-    turns = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", core))
-    marks = "".join(sorted({c for c in core if not c.isalnum()}))[:4]
-    shape = (f"{digits > 0}{upper > 0}{lower > 0}", digits * 5 // n, min(len(core) // 4, 10))
-    names = ["bias", f"kind {shape[0]}", f"digits {shape[1]}", f"size {shape[2]}", f"shape {shape}",
-             f"marks {marks}",
-             f"turns {min(turns // 2, 4)}", f"long {n >= 16} {digits < n}", f"distinct {len(set(core)) * 4 // n}", f"quoted {token != core}"]
-    names += [f"before {i} {w.strip(QUOTES).lower()}" for i, w in enumerate(before)]
-    names += [f"after {w.strip(QUOTES).lower()}" for w in after] + file
-    return sorted({_hashed(name) for name in names})
+class _Classes(dict):
+    """Characters by class: A and a for letters, 0 for digits, others as they are."""
 
+    def __missing__(self, char: int) -> str:
+        c = chr(char)
+        self[char] = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return self[char]
 
-def sequences(text: str) -> list[tuple[list[tuple[int, int]], Sequence]]:
-    """Runs of neighbouring tokens that may be secret: their places and features."""
-    tokens = [m.span() for m in TOKEN.finditer(text)]
-    if not tokens:
-        return []
-    file = [f"file assigns {'=' in text}", f"file braces {'{' in text}",
-            f"file tokens {min(len(tokens), 20) // 5}"]
-    runs: list[tuple[list, Sequence]] = []
-    end = None
-    for start, stop in tokens:
-        before = text[max(start - 80, 0):start].split()[:-3:-1]
-        after = text[stop:stop + 40].split()[:1]
-        if end is None or text[end:start].strip():
-            runs.append(([], []))
-        runs[-1][0].append((start, stop))
-        runs[-1][1].append(_features(text[start:stop], before, after, file))
-        end = stop
-    return runs
-
-
-def _varied(token: str) -> str:
-    """A secret of the same length and digits, in letters of either case from a to z."""
-    return "".join(chr((ord(c.lower()) - 97 + 5 * i) % 26 + (65 if i % 3 == 1 else 97))
-                   if c.isascii() and c.isalpha() else c for i, c in enumerate(token))
+
+CLASSES = _Classes()
+
+
+def _shape(form: str) -> list[int]:
+    """Features of a token, given its characters' classes, and of the value that it may assign."""
+    core = form.strip(QUOTES)
+    value = re.split("[=:]", core)[-1].strip(QUOTES)
+    n, digits = max(len(value), 1), value.count("0")
+    classes = f"{digits > 0}{'A' in value[1:]}{'a' in value}"
+    turns = len(re.findall("0[aA]|[aA]0|aA", value))
+    marks = "".join(sorted({c for c in core if c not in "Aa0"}))[:4]
+    names = ["bias", f"quoted {form != core}", f"assigns {value != core}", f"marks {marks}", f"classes {classes}",
+             f"digits {digits * 5 // n}", f"size {min(n // 4, 10)}", f"turns {min(turns, 4)}",
+             f"shape {classes} {min(n // 4, 6)} {value != core}", f"address {'@' in core or '//' in core}"]
+    return list(map(_code, names))
+
+
+def _file(text: str) -> list[int]:
+    return [_code(f"file assigns {'=' in text}"), _code(f"file braces {'{' in text}")]
+
+
+def _word(word: str) -> int:
+    return _code(word.strip(QUOTES).lower())
+
+
+def features(tokens: list[str], file: list[int]) -> Sequence:
+    """The features of every token: its shape, the file's own, and the words around it."""
+    words = [_word(token) for token in tokens]
+    return [[*_shape(token.translate(CLASSES)), *file,
+             *(CODES * place + words[i + step] for place, step in ((1, -1), (2, -2), (3, 1))
+               if 0 <= i + step < len(tokens))]
+            for i, token in enumerate(tokens)]
+
+
+class WordScores(dict):
+    """What is known of each word met so far: the number of its form, and its code as a neighbour."""
+
+    def __init__(self, model: Crf):
+        self.model, self.forms, self.by_form = model, {}, np.zeros((1024, 3))
+
+    def __missing__(self, word: str) -> int:
+        form = word.translate(CLASSES)
+        number = self.forms.get(form)
+        if number is None:
+            number = self.forms[form] = len(self.forms)
+            if number == len(self.by_form):
+                self.by_form = np.concatenate([self.by_form, np.zeros_like(self.by_form)])
+            self.by_form[number] = self.model.emission[_shape(form)].sum(axis=0)
+        self[word] = number * CODES + _word(word)
+        return self[word]
+
+    def of(self, tokens: list[str], file: list[int]) -> np.ndarray:
+        """Each token's score in every state: the weights of its ``features``, added up."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        known = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        weights, words = self.model.emission, known % CODES
+        total = self.by_form[known // CODES] + weights[file].sum(axis=0)
+        total[1:] += weights[CODES + words[:-1]]
+        total[2:] += weights[2 * CODES + words[:-2]]
+        total[:-1] += weights[3 * CODES + words[1:]]
+        return total
+
+
+def _varied(token: str, digits: bool) -> str:
+    """A made-up secret of about the same form, with letters only unless it may have ``digits``."""
+    return "".join(c if not c.isascii() or not c.isalnum() or c.isdigit() and digits
+                   else chr((ord(c) * 7 + 5 * i) % 26 + (97 if i % 6 else 65)) for i, c in enumerate(token))[:24]
 
 
 def _taught(text: str) -> list[tuple[Sequence, list[int]]]:
-    """Training sequences, with the tokens that the patterns mark as secrets.
+    """Stretches of tokens with their states: values that the patterns find are secrets.
 
-    Long numbers match the hexadecimal pattern without being secrets.
+    There is a stretch around each secret; the text's checksum picks another one, and
+    one around a token with digits, marks or many letters. Long numbers match the
+    hexadecimal pattern without being secrets. Each secret is also taught in other
+    alphabets and lengths, and long ones broken in two.
     """
-    known = [s for s in pattern_spans(text)
-             if s[0] != "hex" or not text[s[1]:s[2]].isdigit()]
+    known = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    known += [s[1:] for s in pattern_spans(text) if s[0] != "assign" and not text[s[1]:s[2]].isdigit()]
+    known.sort()
+    places = [m.span() for m in WORD.finditer(text)]
+    tokens, file = [text[a:b] for a, b in places], _file(text)
+    states, at = [], 0
+    for start, end in places:
+        while at < len(known) and known[at][1] <= start:
+            at += 1
+        states.append(BEGIN if at < len(known) and known[at][0] < end else OUTSIDE)
     taught = []
-    for places, features in sequences(text):
-        states, last = [], None
-        for start, end in places:
-            hit = next((s for s in known if s[1] < end and start < s[2]), None)
-            states.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
-            last = hit
-            token = text[start:end].strip(QUOTES)
-            for alone in [token] if hit is None else [_varied(token), _varied(token)[:20]]:
-                taught.append(([_features(alone, [], [], [])], [OUTSIDE if hit is None else BEGIN]))
-        taught.append((features, states))
+
+    def teach(i: int, *parts: str) -> None:
+        low, high = max(0, i - NEAR), i + NEAR + 1
+        taught.append((features([*tokens[low:i], *parts, *tokens[i + 1:high]], file),
+                       [*states[low:i + 1], *[INSIDE] * (len(parts) - 1), *states[i + 1:high]]))
+
+    secrets = [i for i, state in enumerate(states) if state]
+    odd = [i for i, token in enumerate(tokens)
+           if not states[i] and (len(token) >= 16 or not token.strip(QUOTES + ".:!?").isalpha())]
+    picked = zlib.crc32(text.encode("utf-8", "surrogatepass"))
+    for some in (range(len(tokens)), odd):
+        if some:
+            teach(some[picked % len(some)], tokens[some[picked % len(some)]])
+    for i in secrets:
+        mixed, letters = _varied(tokens[i], True), _varied(tokens[i], False)
+        for token in (tokens[i], mixed, letters):
+            teach(i, token)
+        half = len(tokens[i]) // 2
+        if half >= 12:
+            teach(i, tokens[i][:half], tokens[i][half:])
+        assigned = [f"key={value.strip(QUOTES)[:size]}" for value in (mixed, letters) for size in (12, 18, 24)]
+        taught += [(features([token], []), [BEGIN]) for token in (mixed, *assigned)]
+        for token in assigned:
+            teach(i, token)
     return taught
 
 
-def found_spans(text: str, model: Crf) -> list[spans.Span]:
+def found_spans(text: str, known: list[spans.Span], scores: WordScores) -> list[spans.Span]:
     """Stretches that the model tags as secret and no pattern has found."""
-    known, found = pattern_spans(text), []
-    for places, features in sequences(text):
-        for (start, end), state in zip(places, model.decode(features)):
-            if state == BEGIN:
-                found.append([start, end])
-            elif state == INSIDE:
-                found[-1][1] = end
+    tokens = WORD.findall(text)
+    states = scores.model.decode(scores.of(tokens, _file(text))) if tokens else []
+    if not any(states):
+        return []
+    found: list[list[int]] = []
+    for m, state in zip(WORD.finditer(text), states):
+        if state == BEGIN:
+            found.append([*m.span()])
+        elif state == INSIDE:
+            found[-1][1] = m.end()
     trimmed = []
     for start, end in found:
         token = text[start:end]
@@ -135,21 +201,28 @@ def found_spans(text: str, model: Crf) -> list[spans.Span]:
     return trimmed
 
 
-def fit_tagger(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Crf:
-    """Fit on at most ``most`` documents, those with the smallest hashes of their ids."""
-    sample = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+def fit_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
+               stretches: int = TRAINING_STRETCHES) -> Crf:
+    """Fit on stretches of about ``documents`` documents, drawn by the hashes of their ids."""
+    share = documents / max(docs.count(), 1)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31) < share)
 
     def teach(batches):
+        schema = pa.schema([("tokens", pa.list_(pa.list_(pa.int64()))), ("states", pa.list_(pa.int64()))])
         for batch in batches:
-            taught = [t for text in batch.column("text").to_pylist() for t in _taught(text or "")]
-            yield pa.RecordBatch.from_pydict(
-                {"tokens": [t[0] for t in taught], "states": [t[1] for t in taught]},
-                pa.schema([("tokens", pa.list_(pa.list_(pa.int64()))), ("states", pa.list_(pa.int64()))]))
+            for text in batch.column("text").to_pylist():
+                taught = _taught(text or "")
+                yield pa.RecordBatch.from_pydict(
+                    {"tokens": [t[0] for t in taught], "states": [t[1] for t in taught]}, schema)
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text").mapInArrow(
-        teach, "tokens array<array<long>>, states array<long>").distinct().collect()
-    # The order in which tasks finish must not change the model.
-    return fit(sorted((r["tokens"], r["states"]) for r in rows), FEATURES)
+    taught = stored(sample.select("text").mapInArrow(
+        teach, "tokens array<array<long>>, states array<long>").distinct(), "taught-stretches")
+    secret = F.array_contains("states", BEGIN)
+    rows = [r for kind in (secret, ~secret)
+            for r in taught.where(kind).orderBy(F.xxhash64("tokens"), "tokens", "states").limit(stretches).collect()]
+    # Stretches with and without secrets take turns, in the same order on every run.
+    rows.sort(key=lambda r: zlib.crc32(repr(r["tokens"]).encode()))
+    return fit([(r["tokens"], r["states"]) for r in rows], FEATURES)
 
 
 def scan(docs: DataFrame, model: Crf) -> DataFrame:
@@ -160,12 +233,12 @@ def scan(docs: DataFrame, model: Crf) -> DataFrame:
     def find(texts):
         import pandas as pd
 
-        rows = []
+        rows, scores = [], WordScores(shipped.value)
         for text in texts:
             text = text or ""
             known = pattern_spans(text)
             rows.append((spans.written(known), spans.written(
-                spans.in_order(known + found_spans(text, shipped.value), KINDS))))
+                spans.in_order(known + found_spans(text, known, scores), KINDS))))
         return pd.DataFrame(rows, columns=["patterns", "all"])
 
     return docs.withColumn("secrets", find("text"))
