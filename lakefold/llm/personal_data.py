@@ -6,7 +6,7 @@ occurs almost only near one protected value reveals that value. How much it
 reveals is their pointwise mutual information, as a share of the value's own
 information content. Terms above a threshold are marked wherever they occur.
 
-Null texts count as empty.
+Null texts count as empty. Rows that repeat get the same places again.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ EDGES = ".,;:!?\"'()[]|"
 NEAR_WORDS = 5          # words on each side of a value that count as near it
 LEAST_CONTEXTS = 3      # different surroundings in which a term must meet the value
 DISCLOSURE = 0.9        # share of the value's information that a term may reveal
+WORDS_AT_ONCE = 1_000_000   # different words that a task remembers
 FILTER_BITS = 1 << 20   # size of the filter that finds possible terms in a text
 
 
@@ -89,8 +91,17 @@ def _near(text: str, known: list[spans.Span]) -> list[dict]:
         return [(m[0], (i := bisect_left(starts, low + m.end())) == 0 or reach[i - 1] <= low + m.start())
                 for m in WORD.finditer(text[low:high])]
 
+    def nearest(edge: int, step: int, size: int = 100) -> list[tuple[str, bool]]:
+        """Whole words before or after a place, in a window that grows until it holds enough."""
+        far = min(max(edge + step * size, 0), len(text))
+        found = words(*sorted((edge, far)))[::step]
+        if far in (0, len(text)):
+            return found[:NEAR_WORDS]
+        # The last one may be cut.
+        return found[:NEAR_WORDS] if len(found) > NEAR_WORDS else nearest(edge, step, 4 * size)
+
     for kind, start, end in known:
-        around = words(max(start - 200, 0), start)[-NEAR_WORDS:] + words(end, end + 200)[:NEAR_WORDS]
+        around = nearest(start, -1)[::-1] + nearest(end, 1)
         terms = {_term(word) for word, free in around if free} - {""}
         value = re.sub(r"[ ()-]", "", text[start:end]).lower()
         context = xxhash.xxh3_64_intdigest(" ".join(word for word, _ in around)) >> 1
@@ -117,25 +128,60 @@ def _scan(docs: DataFrame) -> DataFrame:
                                         "struct<value:string,term:string,context:long>>"), "personal-data")
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the ``term``s of a table occur: ``doc_id``, ``text_key``, ``term``, ``places``.
-
-    A filter of fixed size picks the words worth a lookup in the table itself.
-    """
+def _possible(terms: DataFrame):
+    """Whether words may be terms of a table, by a filter of fixed size."""
     bits = {r[0] for r in terms.select((F.crc32("term") % FILTER_BITS).alias("bit")).distinct().collect()}
-    shipped = docs.sparkSession.sparkContext.broadcast(bits)
+    return terms.sparkSession.sparkContext.broadcast(bits)
+
+
+def _term_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many rows each ``term`` of a table occurs, counted within the tasks first."""
+    shipped = _possible(terms)
+
+    def count(batches):
+        counts: Counter[str] = Counter()
+        known: dict[str, str | None] = {}
+
+        def counted():
+            return pa.RecordBatch.from_pydict({"term": list(counts), "n": list(counts.values())},
+                                              pa.schema([("term", pa.string()), ("n", pa.int64())]))
+
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                found = set()
+                for word in set(text.split()):
+                    if word not in known:
+                        term = _term(word)
+                        known[word] = term if zlib.crc32(term.encode()) % FILTER_BITS in shipped.value else None
+                    found.add(known[word])
+                counts.update(found)
+            if len(known) > WORDS_AT_ONCE:
+                del counts[None]
+                yield counted()
+                known.clear()
+                counts.clear()
+        del counts[None]
+        yield counted()
+
+    counts = texts.select("text").mapInArrow(count, "term string, n long")
+    return counts.groupBy("term").agg(F.sum("n").alias("with_term")).join(terms, "term", "left_semi")
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the ``term``s of a table occur: ``doc_id``, ``text_key``, ``term``, ``places``."""
+    shipped = _possible(terms)
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("term", pa.string()),
                         ("places", pa.list_(pa.string()))])
 
     def search(batches):
         possible, seen = shipped.value, {}
-        for batch in batches:
+        for batch in batches if possible else ():
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 hits = set()
                 for word in set(text.split()):
                     if word not in seen:
-                        if len(seen) > 1_000_000:
+                        if len(seen) > WORDS_AT_ONCE:
                             seen.clear()
                         seen[word] = zlib.crc32(_term(word).encode()) % FILTER_BITS in possible
                     if seen[word]:
@@ -151,7 +197,7 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     found = docs.mapInArrow(search, "doc_id long, text_key binary, term string, places array<string>")
-    return stored(found.join(terms, "term", "left_semi"), "term-places")
+    return found.join(terms, "term", "left_semi")
 
 
 def _found(docs: DataFrame) -> DataFrame:
@@ -164,14 +210,13 @@ def _found(docs: DataFrame) -> DataFrame:
     pairs = stored(near.groupBy("value", "term").agg(
         F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS).join(values, "value"), "term-values")
-    places = _occurrences(texts, pairs.select("term").distinct())
-    counts = places.groupBy("term").agg(F.count_distinct("doc_id").alias("with_term"))
+    counts = _term_counts(texts, pairs.select("term").distinct())
     n = F.lit(float(max(rows.count(), 2)))
     information = F.log(n / F.col("with_value"))
     revealed = F.log(F.col("together") * n / (F.col("with_value") * F.col("with_term")))
-    revealing = pairs.join(counts, "term").where(
-        (information > 0) & (revealed >= DISCLOSURE * information)).select("term").distinct()
-    extra = (places.join(revealing, "term", "left_semi").distinct().groupBy("doc_id", "text_key")
+    revealing = stored(pairs.join(counts, "term").where(
+        (information > 0) & (revealed >= DISCLOSURE * information)).select("term").distinct(), "revealing-terms")
+    extra = (_occurrences(texts, revealing).distinct().groupBy("doc_id", "text_key")
              .agg(F.array_join(F.flatten(F.collect_list("places")), ",").alias("terms")))
 
     @F.pandas_udf("string")
@@ -185,7 +230,7 @@ def _found(docs: DataFrame) -> DataFrame:
                 base + [s for s in spans.read(more) if not spans.overlaps(s, base)], KINDS)))
         return pd.Series(out, dtype=object)
 
-    a, b = rows.alias("a"), stored(extra, "revealing-terms").alias("b")
+    a, b = rows.alias("a"), stored(extra, "term-places").alias("b")
     joined = a.join(b, F.expr("a.doc_id <=> b.doc_id and a.text_key = b.text_key"), "left")
     return joined.select("a.doc_id", "a.text_key", "patterns", merged("patterns", "terms").alias("all"))
 

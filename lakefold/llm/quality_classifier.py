@@ -2,7 +2,8 @@
 
 The trees are fitted on a bounded sample of labelled documents; a fifth of all
 ids, chosen by checksum, is held out and never learnt from. Only the text is
-an input of a score. Null texts count as empty and are scored like any other.
+an input of a score. Null texts count as empty and are scored like any other;
+equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ LOWER = np.arange(ord("a"), ord("z") + 1)
 DIGITS = np.arange(ord("0"), ord("9") + 1)
 COMMON_MARKS = np.array([ord(c) for c in ".,;:'\"?-()"])
 STATISTICS = ["characters", "words", "word_length", "distinct_words", "upper", "digits", "marks",
-              "other_marks", "line_length", "distinct_lines", "commonest_word"]
+              "other_marks", "line_length", "distinct_lines", "middle_word"]
 
 
 def text_statistics(text: str) -> list[float]:
@@ -79,23 +80,24 @@ def fit_classifier(docs: DataFrame, labels: DataFrame,
     return fit(x[order], y[order])
 
 
-def score_documents(docs: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``docs`` with a column ``score`` between 0 and 1."""
-
+def _scorer(model: BoostedTrees):
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
 
         return pd.Series(model.score(_statistics(texts.tolist())))
 
-    return docs.withColumn("score", score("text"))
+    return score
+
+
+def score_documents(docs: DataFrame, model: BoostedTrees) -> DataFrame:
+    """``docs`` with a column ``score`` between 0 and 1."""
+    return docs.withColumn("score", _scorer(model)("text"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier doesn't reject."""
-    scored = score_documents(docs.select(F.struct("*").alias("row"), "text"),
-                             fit_classifier(docs, labels))
-    return scored.where(F.col("score") >= LEAST_SCORE).select("row.*")
+    """The rows of ``docs`` that the classifier doesn't reject, whatever their other columns."""
+    return docs.where(_scorer(fit_classifier(docs, labels))("text") >= LEAST_SCORE)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Fixed cutoffs suit one kind of text. Here every measure of a document is
 compared with its own group: mergeable quantile sketches give each source's
-median and spread, groups with few documents use the sketches of their language
-merged together, and documents far above the median are rejected. Everything
-is built-in DataFrame functions.
+median and spread, and documents far above the median are rejected. The sketches
+of a language merged together give limits of their own, which count as much as
+GROUP_ROWS documents: the fewer a group has, the more they decide. Everything is
+built-in DataFrame functions.
 
 A null text has no words. Null languages and sources form groups of their own.
 Texts under 50 words, and texts that mostly repeat themselves, always fail.
@@ -106,8 +107,9 @@ def thresholds(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     own, shared = _limits(per_source).alias("own"), per_lang.alias("shared")
     return stored(own.join(shared, F.expr("own.lang <=> shared.lang")).select(
         F.col("own.lang").alias("_lang"), F.col("own.source").alias("_source"),
-        F.when(F.col("own.n") >= group_rows, F.col("own.limits"))
-        .otherwise(F.col("shared.limits")).alias("_limits")), "quality-limits")
+        F.struct(*(((F.col("own.n") * F.col(f"own.limits.{name}") + group_rows * F.col(f"shared.limits.{name}"))
+                    / (F.col("own.n") + group_rows)).alias(name) for name in MEASURES)).alias("_limits")),
+        "quality-limits")
 
 
 def judged(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -124,7 +126,12 @@ def judged(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``text``, ``lang``, ``source``, any others) that pass the rules."""
-    return judged(stored(measured(docs), "quality-measures")).where("_kept").select(*docs.columns)
+    used = ["text", "lang", "source"]
+    # Other columns go by numbers meanwhile, so that no name can clash.
+    names = {c: c if c in used else f"column_{i}" for i, c in enumerate(docs.columns)}
+    plain = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items()))
+    kept = judged(stored(measured(plain), "quality-measures")).where("_kept")
+    return kept.select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lakefold.session import workspace
 
 
+#: Rows that a Python worker gets at once: documents are long, and every core has its own batch.
+BATCH_ROWS = "1000"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -350,11 +350,12 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_each(docs: DataFrame, words: int, least: float) -> DataFrame:
     """The rows of ``docs`` without near copies of a row with a smaller id.
 
-    Rows without an id are kept. Of rows that repeat an id, one is kept.
+    Rows without an id are kept. Of equal texts that repeat an id, one is kept; different
+    texts under one id all stay or go together.
     """
     groups = link_texts(docs, words, least)
     kept = stored(groups.where(F.col("doc_id") == F.col("component_id"))
                   .select(F.col("doc_id").alias("_id")).distinct(), "kept-ids")
     with_id = docs.where(F.col("doc_id").isNotNull())
     one_each = with_id.join(kept, with_id["doc_id"] == kept["_id"], "left_semi")
-    return one_each.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    return one_each.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -14,6 +14,7 @@ Exact repeats of a row count once.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ JSON_TYPES = {"string": str, "integer": int, "number": (int, float), "boolean":
 
 def mismatch(value, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema (type, enum, required, properties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, JSON_TYPES[kind])
-                 or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, JSON_TYPES[kind])
+                         and not (isinstance(value, bool) and kind in ("integer", "number")) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
@@ -49,8 +51,28 @@ def mismatch(value, schema: dict, at: str = "arguments") -> str | None:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no spaces, and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces, and characters as they are.
+
+    Halves of surrogate pairs are no characters and stay escaped.
+    """
+    written = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", written)
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _parsed(arguments: str | None):
+    """The value of a JSON text and None, or the text itself and what is wrong with it."""
+    try:
+        value = json.loads(arguments, parse_constant=_no_constant)
+        canonical(value)
+        return value, None
+    except (TypeError, ValueError):
+        return arguments, "arguments: not JSON"
+    except RecursionError:
+        return arguments, "arguments: nested too deeply"
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -94,10 +116,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
         rows = []
         for i, n, a, c, problem in zip(call_id, name, arguments, content, known):
-            try:
-                value = json.loads(a)
-            except (TypeError, ValueError):
-                value, problem = a, problem or "arguments: not JSON"
+            value, wrong = _parsed(a)
+            problem = problem or wrong
             if not problem:
                 problem = mismatch(value, schemas[n]) if n in schemas else "unknown tool"
             rows.append((problem, canonical({"id": i, "name": n, "arguments": value, "result": c})))
