@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ TRAINING_STRETCHES = 1_500
 NEAR = 3                    # tokens on each side of the one that a stretch is about
 CODES = 1 << 14             # hashed names of features; neighbouring words have as many for each place
 FEATURES = 4 * CODES
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 QUOTES = "\"'`,;()[]{}<>"
 WORD = re.compile(r"\S+")
 
@@ -225,21 +227,22 @@ def fit_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     return fit([(r["tokens"], r["states"]) for r in rows], FEATURES)
 
 
+def _secrets(text: str | None, scores: WordScores) -> tuple[list[spans.Span], list[spans.Span]]:
+    """What the patterns find, and that with what the model adds."""
+    known = pattern_spans(text or "")
+    return known, spans.in_order(known + found_spans(text or "", known, scores), KINDS)
+
+
 def scan(docs: DataFrame, model: Crf) -> DataFrame:
     """``docs`` with a column ``secrets``: ``patterns`` and ``all``, spans as text."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("patterns string, all string")
-    def find(texts):
-        import pandas as pd
-
-        rows, scores = [], WordScores(shipped.value)
-        for text in texts:
-            text = text or ""
-            known = pattern_spans(text)
-            rows.append((spans.written(known), spans.written(
-                spans.in_order(known + found_spans(text, known, scores), KINDS))))
-        return pd.DataFrame(rows, columns=["patterns", "all"])
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scores = WordScores(shipped.value)
+        for texts in batches:
+            yield pd.DataFrame([tuple(map(spans.written, _secrets(text, scores))) for text in texts],
+                               columns=["patterns", "all"])
 
     return docs.withColumn("secrets", find("text"))
 
@@ -249,17 +252,17 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is brought in line with the new text.
     """
-    @F.pandas_udf("string")
-    def mask(texts, found):
-        import pandas as pd
-
-        return pd.Series([t if t is None or not s else spans.masked(t, spans.read(s))
-                          for t, s in zip(texts, found)], dtype=object)
+    shipped = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs))
 
-    rows = scan(docs.select(F.struct("*").alias("row"), "text"), fit_tagger(docs))
-    out = rows.select("row", mask("text", "secrets.all").alias("text"))
-    columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return out.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    @F.pandas_udf("string")
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scores = WordScores(shipped.value)
+        for texts in batches:
+            found = (_secrets(text, scores)[1] for text in texts)
+            yield pd.Series([spans.masked(t, s) if s else t for t, s in zip(texts, found)], dtype=object)
+
+    masked = docs.withColumn("text", mask("text"))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
