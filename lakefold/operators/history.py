@@ -69,7 +69,7 @@ def version_history(spec: TableSpec, events: DataFrame, unit: str = "hour") -> D
                 .drop(PREV, NEXT))
     numbered = with_neighbours(versions, keys, EVENT_ORDER, chunk, position=True)
     return numbered.select(
-        *keys, F.col(POS).alias("seq"), F.col(CDC_TIMESTAMP).alias("valid_from"),
+        *keys, F.col(POS).cast("int").alias("seq"), F.col(CDC_TIMESTAMP).alias("valid_from"),
         "valid_to", *spec.value_columns, F.col("valid_to").isNull().alias("is_current"))
 
 

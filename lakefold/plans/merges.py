@@ -18,6 +18,7 @@ from lakefold.functions.operations import invalid_reason
 from lakefold.operators.compaction import invalid_changes, latest_changes, valid_changes
 from lakefold.operators.merge import IGNORE, apply_changes
 from lakefold.session import workspace
+from lakefold.sinks import journal
 from lakefold.sinks.bucketed import (bucket_filter, publish_staged, stage_partitions,
                                      write_bucketed)
 from lakefold.sinks.progress import file_list_digest, record_progress
@@ -45,17 +46,17 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     """Apply one change batch to the bucketed table at ``table_path``.
 
     The batch's merged buckets are staged, with the list of buckets they
-    replace, before anything is published.  Rerunning a batch (same
-    ``batch_id``) whose staging is complete publishes that staging again
-    rather than recomputing from a table a crash may have left half
-    published.  Returns counts of the batch and the buckets it rewrote.
+    replace, before anything is published.  A batch that an earlier run left
+    half published is completed first, and a batch that is published (same
+    ``batch_id``) isn't applied again.  Returns counts of the batch and the
+    buckets it rewrote.
     """
     batch_id = batch_id or uuid.uuid4().hex[:12]
     keys = list(spec.keys)
-    batch_dir = f"{work}/batches/{batch_id}"
-    resumed = _resume_batch(spark, spec, table_path, work, batch_id, batch_dir, changes)
-    if resumed is not None:
-        return resumed
+    batch_dir = journal.batch_folder(work, spec.name, batch_id)
+    finished = finish_interrupted(spark, spec, table_path, changes, work)
+    if journal.is_published(spark, work, spec.name, batch_id):
+        return finished or {"batch_id": batch_id, "impacted": [], "emptied": [], "change_rows": 0}
     by_key = spec.bucket_column in keys
     invalid = invalid_reason(keys).isNotNull()
 
@@ -97,11 +98,11 @@ def merge_batch(spark: SparkSession, spec: TableSpec, table_path: str, changes:
     merged = merged.withColumn(BUCKET, bucket(spec.bucket_column, spec.num_buckets))
     stage_partitions(merged, f"{batch_dir}/staged", BUCKET)
     changes.select(SRC_FILE).distinct().write.mode("overwrite").parquet(f"{batch_dir}/files")
-    # Staging is complete once the list of buckets it replaces is written.
     spark.createDataFrame([(stats["last_file"], int(stats["rows"] or 0))],
                           FIGURES_SCHEMA).write.mode("overwrite").parquet(f"{batch_dir}/figures")
     spark.createDataFrame([(b,) for b in impacted], f"{BUCKET} int").coalesce(1).write.mode(
         "overwrite").parquet(f"{batch_dir}/staged_buckets")
+    journal.enter(spark, work, spec.name, batch_id)
     return _publish_batch(spark, spec, table_path, work, batch_id, batch_dir, merged.schema)
 
 
@@ -121,17 +122,24 @@ def _publish_batch(spark: SparkSession, spec: TableSpec, table_path: str, work:
         f"{work}/consumed/{spec.name}")
     record_progress(spark, f"{work}/progress", spec.name, batch_id, figures["last_file"],
                     figures["change_rows"])
+    journal.mark_published(spark, work, spec.name, batch_id)
     return {"batch_id": batch_id, "impacted": impacted, "emptied": emptied,
             "change_rows": figures["change_rows"]}
 
 
-def _resume_batch(spark: SparkSession, spec: TableSpec, table_path: str, work: str,
-                  batch_id: str, batch_dir: str, changes: DataFrame) -> dict | None:
-    """Publish a batch again from its complete staging, if it has one."""
-    if not exists(spark, f"{batch_dir}/staged_buckets/_SUCCESS"):
+def finish_interrupted(spark: SparkSession, spec: TableSpec, table_path: str, like: DataFrame,
+                       work: str) -> dict | None:
+    """Publish the batch that an earlier run staged but didn't finish publishing.
+
+    ``like`` gives the column types. The staged buckets are whole, so the table
+    becomes what it would be had the run not stopped.
+    """
+    batch_id = journal.unfinished(spark, work, spec.name)
+    if batch_id is None:
         return None
-    schema = read_current(spark, spec, table_path, changes).schema
-    return _publish_batch(spark, spec, table_path, work, batch_id, batch_dir, schema)
+    schema = read_current(spark, spec, table_path, like).schema
+    return _publish_batch(spark, spec, table_path, work, batch_id,
+                          journal.batch_folder(work, spec.name, batch_id), schema)
 
 
 def current_rows(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
@@ -179,8 +187,10 @@ def merge_new_changes(spark: SparkSession, spec: TableSpec, table_path: str,
 
     The names of consumed files are stored after each successful publish, so a
     file that lands late is applied too.  A run without new files writes
-    nothing, and a run that fails before storing the names is simply run again.
+    nothing.  A batch that an earlier run left half published comes first, as it
+    was staged, even if more files have landed since.
     """
+    finished = finish_interrupted(spark, spec, table_path, available, work)
     consumed = f"{work}/consumed/{spec.name}"
     names = available.select(SRC_FILE).distinct()
     if exists(spark, consumed):
@@ -191,7 +201,6 @@ def merge_new_changes(spark: SparkSession, spec: TableSpec, table_path: str,
     names = spark.read.schema(names.schema).parquet(pending)
     found = names.agg(F.count("*").alias("n"), file_list_digest().alias("digest")).first()
     if not found["n"]:
-        return None
-    # Named after its files, so a rerun over the same files finds their staging.
+        return finished
     return merge_batch(spark, spec, table_path, available.join(names, SRC_FILE, "left_semi"), work,
                        batch_id=f"files-{found['n']}-{found['digest']}")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import BUCKET, bucket
+from lakefold.sources.fs import glob_files
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Target size of a silver data file: 512 MiB.
@@ -53,6 +54,14 @@ def _write_partitioned(df: DataFrame, path: str, mode: str, overwrite: str) -> N
        .partitionBy(BUCKET).parquet(path))
 
 
+def keep_schema(rows: DataFrame, table_path: str, columns: list[str]) -> None:
+    """Give a partitioned table that has no file yet an empty one, so that it can be read."""
+    if not glob_files(rows.sparkSession, "/".join([table_path, *"*" * len(columns), "*.parquet"])):
+        folder = "/".join(f"{column}=none" for column in columns)
+        rows.sparkSession.createDataFrame([], rows.drop(*columns).schema).write.mode("overwrite").parquet(
+            f"{table_path}/{folder}")
+
+
 def write_bucketed(df: DataFrame, path: str, column: str, num_buckets: int = 16) -> None:
     """Replace the whole table at ``path`` with ``df`` laid out in buckets."""
     with target_file_size(df.sparkSession):
@@ -102,26 +111,3 @@ def publish_staged(spark: SparkSession, schema, table_path: str, staging_path: s
         folder = f"{table_path}/{column}={DEFAULT_PARTITION if value is None else value}"
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
     return emptied
-
-
-def publish_partitions(spark: SparkSession, rows: DataFrame, table_path: str,
-                       staging_path: str, impacted: DataFrame, column: str,
-                       check_emptied: bool = True) -> list:
-    """Stage ``rows`` (the complete new content of the ``impacted`` partitions)
-    and publish them; callers that know no partition can lose its last row
-    skip that check.  Returns the emptied partition values."""
-    stage_partitions(rows, staging_path, column)
-    return publish_staged(spark, rows.schema, table_path, staging_path, impacted, column,
-                          check_emptied)
-
-
-def publish_buckets(spark: SparkSession, rows: DataFrame, table_path: str,
-                    staging_path: str, impacted: Iterable[int | None]) -> list:
-    """Replace the ``impacted`` buckets of a table with ``rows`` (which carry the
-    bucket column).  Returns the buckets that became empty."""
-    values = spark.createDataFrame([(b,) for b in impacted], f"{BUCKET} int")
-    return publish_partitions(spark, rows, table_path, staging_path, values, BUCKET)
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

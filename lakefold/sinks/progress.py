@@ -17,16 +17,6 @@ PROGRESS_SCHEMA = StructType([
 ])
 
 
-def observed(changes: DataFrame):
-    """``changes`` with an observation of its row count and last landed file,
-    filled in by whichever action first reads it (no extra scan)."""
-    from pyspark.sql import Observation
-
-    obs = Observation()
-    return changes.observe(obs, F.count(F.lit(1)).alias("rows"),
-                           F.max("src_file").alias("last_file")), obs
-
-
 def record_progress(spark: SparkSession, path: str, table_name: str, batch_id: str,
                     last_file: str | None, change_rows: int) -> None:
     """Append one progress row; call only once the batch's data is published."""

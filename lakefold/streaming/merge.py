@@ -15,6 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakefold.functions.buckets import BUCKET, bucket
 from lakefold.functions.operations import invalid_reason
@@ -43,6 +44,14 @@ def load_versioned(spec: TableSpec, snapshot: DataFrame, table_path: str) -> Non
     write_bucketed(rows, table_path, spec.bucket_column, spec.num_buckets)
 
 
+def read_versioned(spark: SparkSession, spec: TableSpec, table_path: str) -> DataFrame:
+    """The table with its versions and tombstones; it may be empty."""
+    version = "ts timestamp_ntz, file string, row bigint"
+    schema = spec.snapshot_schema().fields[:len(spec.columns)]
+    return spark.read.schema(StructType(schema).add(VERSION, StructType.fromDDL(version))
+                             .add(DELETED, "boolean").add(BUCKET, "integer")).parquet(table_path)
+
+
 def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
                           changes: DataFrame, work: str, batch_id: str) -> dict:
     keys = list(spec.keys)
@@ -51,7 +60,7 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
         # A replayed micro-batch whose staging is complete: publish it again
         # rather than recompute from a table an interrupted publish changed.
         return _publish_epoch(spark, spec, table_path, work, batch_id, batch_dir,
-                              spark.read.parquet(table_path).schema)
+                              read_versioned(spark, spec, table_path).schema)
     by_key = spec.bucket_column in keys
     invalid = invalid_reason(keys).isNotNull()
     # One pass over the micro-batch writes its winners and observes its size,
@@ -72,7 +81,7 @@ def apply_versioned_batch(spark: SparkSession, spec: TableSpec, table_path: str,
             f"{work}/quarantine/epoch={batch_id}")
     latest = spark.read.parquet(f"{batch_dir}/compacted")
 
-    target = spark.read.parquet(table_path)
+    target = read_versioned(spark, spec, table_path)
     holders = target
     if by_key:
         # Bucketed by the key: only the batch keys' buckets can hold them.
@@ -133,7 +142,7 @@ def run_stream_merge(spark: SparkSession, spec: TableSpec, changes_stream: DataF
 
 
 def current_rows(spark: SparkSession, spec: TableSpec, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).where(~F.col(DELETED)).select(*spec.columns)
+    return read_versioned(spark, spec, table_path).where(~F.col(DELETED)).select(*spec.columns)
 
 
 def streaming_account_merge(spark: SparkSession, raw_dir: str,
