@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakefold.operators.compaction import drop_copies, latest_changes, valid_changes
 from lakefold.operators.merge import apply_changes
 from lakefold.operators.ordering import NEXT, POS, PREV, time_chunk, with_neighbours
-from lakefold.spec import CDC_OPERATION, CDC_TIMESTAMP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TableSpec
+from lakefold.spec import CDC_OPERATION, CDC_TIMESTAMP, OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TableSpec
 
 KIND = "_kind"  # 0 for the snapshot row, 1 for a change: the snapshot comes first
 EVENT_ORDER = (KIND, CDC_TIMESTAMP, SRC_FILE, ROW_IN_FILE)
@@ -58,6 +58,17 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str],
             .select(*keys, CDC_OPERATION, *compare))
 
 
+def as_change_log(differences: DataFrame, spec: TableSpec, taken_at) -> DataFrame:
+    """Differences between two full loads in the layout of a change log.
+
+    Every change is dated ``taken_at``, the time of the newer load: when it really
+    happened, no load can tell.
+    """
+    return differences.select(
+        F.substring(CDC_OPERATION, 1, 1).alias(OP), *spec.columns,
+        F.lit(taken_at).cast("timestamp_ntz").alias(CDC_TIMESTAMP), CDC_OPERATION)
+
+
 def version_history(spec: TableSpec, events: DataFrame, unit: str = "hour") -> DataFrame:
     """Type-2 history: each non-delete event starts a version that lasts until
     the key's next event; a delete only ends the version before it."""

@@ -18,6 +18,9 @@ FAILED = "ProcessingFailed"
 MESSAGE = "_message"
 
 RecordHook = Callable[[DataFrame], DataFrame]
+#: Takes one record as a dictionary of its columns and returns its new data, or raises.
+RecordFunction = Callable[[dict], str | None]
+RETRIES = 3
 
 
 def identity_hook(records: DataFrame) -> DataFrame:
@@ -43,6 +46,32 @@ def transform_records(records: DataFrame, hook: RecordHook = identity_hook,
     return checked.select("record_id", result.alias("result"), "data", *keep)
 
 
+def process_records(records: DataFrame, process: RecordFunction, retries: int = RETRIES,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each record's data as a Python function returns it, with ``result`` and ``attempts``.
+
+    A call that raises is repeated up to ``retries`` times. A record whose calls all
+    fail is flagged and keeps its data; other records never notice.
+    """
+    @F.pandas_udf("result string, data string, attempts int")
+    def run(rows):
+        import pandas as pd
+
+        out = []
+        for record in rows.astype(object).where(rows.notna(), None).to_dict("records"):
+            for attempt in range(1, retries + 2):
+                try:
+                    out.append((OK, process(dict(record)), attempt))
+                    break
+                except Exception:  # whatever a user's function raises concerns this record only
+                    continue
+            else:
+                out.append((FAILED, record["data"], retries + 1))
+        return pd.DataFrame(out, columns=["result", "data", "attempts"])
+
+    return records.withColumn("_out", run(F.struct("*"))).select("record_id", "_out.*", *keep)
+
+
 def decode_activity(records: DataFrame) -> DataFrame:
     """Typed activity columns, operation and commit time of decodable records."""
     return typed_activity(with_message(records).where(F.col("reason").isNull()))

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import bucket
 from lakefold.functions.operations import long_operation
 from lakefold.operators.compaction import (REASON, drop_copies, invalid_changes, latest_changes,
                                            latest_with_ties, valid_changes)
+from lakefold.operators.ordering import POS, time_chunk, with_neighbours
 from lakefold.plans.merges import current_rows
 from lakefold.session import workspace
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CDC_TIMESTAMP, CUSTOMERS, DMS_TIMESTAMP,
-                           OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TRANSACTIONS)
+                           OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TRANSACTIONS, TableSpec)
 
 SPECS = (CUSTOMERS, BANK_ACCOUNTS, TRANSACTIONS)
 SOURCE_TABLE = "source_table"
@@ -194,3 +195,51 @@ def merge_outcome_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
         frames.append(applied.unionByName(set_aside)
                       .select(F.lit(spec.name).alias(SOURCE_TABLE), "outcome", "rows"))
     return reduce(DataFrame.unionByName, frames)
+
+
+# Batches by the thousandths of a table's rows that they change; None changes all candidates.
+SHARES = {"0.1%": 1, "1%": 10, "10%": 100, "all": None}
+
+
+def _rewritten(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
+    """One table's rows of ``changed_file_share``."""
+    snapshot = read_snapshot(spark, raw_dir, spec).select(
+        *spec.keys, SRC_FILE, bucket(spec.bucket_column, spec.num_buckets).cast("string").alias("bucket"))
+    first = (valid_changes(read_changes(spark, raw_dir, spec), spec.keys).groupBy(*spec.keys)
+             .agg(F.min(F.struct(*TIME_ORDER)).alias("first")).select(*spec.keys, "first.*"))
+    candidates = first.join(snapshot.select(*spec.keys), list(spec.keys), "left_semi")
+    numbered = with_neighbours(candidates, [], TIME_ORDER, time_chunk(CDC_TIMESTAMP))
+    rows = snapshot.count()
+    # The first batch that changes a row: later ones change it too.
+    batch = F.lit(len(SHARES) - 1)
+    for number, share in reversed(list(enumerate(SHARES.values()))[:-1]):
+        batch = F.when(F.col(POS) <= -(-rows * share // 1000), number).otherwise(batch)
+    changed = numbered.select(*spec.keys, batch.alias("batch"))
+    places = (snapshot.join(changed, list(spec.keys), "left")
+              .select("batch", F.explode(F.create_map(F.lit("file"), F.col(SRC_FILE), F.lit("bucket"), F.col("bucket")))
+                      .alias("kind", "place"))
+              .groupBy("kind", "place").agg(F.min("batch").alias("batch")).drop("place"))
+    levels = places.unionByName(changed.select(F.lit("id").alias("kind"), "batch"))
+
+    def number_of(kind: str, at_most: int | None = None) -> Column:
+        hit = F.col("kind") == kind
+        return F.count_if(hit if at_most is None else hit & F.coalesce(F.col("batch") <= at_most, F.lit(False)))
+
+    totals = levels.agg(F.array(*(F.struct(
+        F.lit(name).alias("batch"), number_of("id", i).alias("changed_ids"),
+        number_of("file").alias("target_files"), number_of("file", i).alias("rewritten_files"),
+        number_of("bucket").alias("target_buckets"), number_of("bucket", i).alias("rewritten_buckets"))
+        for i, name in enumerate(SHARES))).alias("batches"))
+    return totals.select(F.lit(spec.name).alias("table_name"), F.inline("batches")).where("target_files > 0").select(
+        "table_name", "batch", "changed_ids", "target_files", "rewritten_files",
+        (F.col("rewritten_files") / F.col("target_files")).alias("file_share"), "target_buckets",
+        "rewritten_buckets", (F.col("rewritten_buckets") / F.col("target_buckets")).alias("bucket_share"))
+
+
+def changed_file_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much of each table a merge rewrites when few or many of its rows change.
+
+    Rows change in the order of their first valid change. Each row's first batch is
+    found once, and each file and bucket takes the earliest of its rows.
+    """
+    return reduce(DataFrame.unionByName, (_rewritten(spark, raw_dir, spec) for spec in SPECS))

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import bucket
 from lakefold.operators import history as h
+from lakefold.operators.asof import join_as_of
 from lakefold.operators.compaction import latest_changes
 from lakefold.plans.merges import current_rows
 from lakefold.sources.raw import read_changes, read_snapshot
 from lakefold.spec import (BANK_ACCOUNTS, CDC_OPERATION, CDC_TIMESTAMP, CUSTOMERS, FILE_ORDER,
-                           OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER)
+                           OP, ROW_IN_FILE, SRC_FILE, TIME_ORDER, TRANSACTIONS)
 from lakefold.functions.operations import valid_operation, valid_short_op
 
 # Instants the point-in-time jobs report on.
 AS_OF = "2024-03-15 12:00:00"
 WINDOW_START = "2024-03-10 00:00:00"
 WINDOW_END = "2024-03-20 00:00:00"
+RELOAD_TIME = "2024-04-01 00:00:00"
 
 ACCT = BANK_ACCOUNTS
 
@@ -38,6 +40,36 @@ def account_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return h.version_history(ACCT, h.change_events(ACCT, snap, changes))
 
 
+def transactions_with_owner(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every current transaction with the account and customer that owned its account
+    number at its time, for statements and audits.
+
+    Accounts that share a number are looked up one by one, and the smallest id that
+    matches counts. The source keeps numbers unique, so few accounts share one.
+    """
+    transactions = current_rows(spark, raw_dir, TRANSACTIONS)
+    versions = account_version_history(spark, raw_dir).where(F.col("account_number").isNotNull()).select(
+        "account_number", F.col("id").alias("account_id"), "customer_id", "valid_from", "valid_to", "seq")
+    dated = transactions.where(F.col("date").isNotNull()).select("id", "account_number", "date")
+    by_account = dated.join(versions.select("account_number", "account_id").distinct(), "account_number")
+    found = join_as_of(by_account, versions, ["account_number", "account_id"], "date", ["valid_from", "seq"])
+    owners = (found.where(F.col("found").isNotNull() & (F.col("found.valid_to").isNull()
+                                                        | (F.col("date") < F.col("found.valid_to"))))
+              .groupBy("id").agg(F.min(F.struct("account_id", "found.customer_id")).alias("owner")))
+    return transactions.join(owners, "id", "left").select(
+        "id", "account_number", "date", "type", "amount", "owner.account_id", "owner.customer_id")
+
+
+def reload_as_changes(spark: SparkSession, raw_dir: str, taken_at: str = RELOAD_TIME) -> DataFrame:
+    """The difference between two full loads of customers, as a change log for the merge.
+
+    The current customers stand for a full load taken at ``taken_at``.
+    """
+    old = read_snapshot(spark, raw_dir, CUSTOMERS)
+    return h.as_change_log(h.diff_snapshots(old, current_rows(spark, raw_dir, CUSTOMERS), CUSTOMERS.keys,
+                                            CUSTOMERS.value_columns), CUSTOMERS, taken_at)
+
+
 def net_changes_between(spark: SparkSession, raw_dir: str, start: str = WINDOW_START,
                         end: str = WINDOW_END) -> DataFrame:
     """Net account changes between two instants, for incremental feeds."""

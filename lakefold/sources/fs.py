@@ -47,20 +47,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file over another one in one step: readers find the old or the new one."""
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    kind = getattr(paths, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    target_path = _fs_and_path(spark, target)[1]
+    paths.FileContext.getFileContext(target_path.toUri(), conf).rename(
+        _fs_and_path(spark, source)[1], target_path, options)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    fs, src = _fs_and_path(spark, source)
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, fs, jvm.org.apache.hadoop.fs.Path(target), False,
+                                           spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Names of the files directly in ``folder`` (one listing call)."""
-    fs, hpath = _fs_and_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(hpath)
-                  if s.isFile() and s.getPath().getName().endswith(suffix))
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the calling job created in this run."""
     fs, hpath = _fs_and_path(spark, path)

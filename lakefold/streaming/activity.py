@@ -8,6 +8,8 @@ repeats records.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +30,34 @@ def read_record_stream(spark: SparkSession, raw_dir: str,
     return stream_files(spark, reader, raw_dir, RECORDS)
 
 
+def _write_stream(rows: DataFrame, output: str, checkpoint: str, folders: list[str]) -> None:
+    """Write a stream in folders by the given columns, one set of folders per micro-batch.
+
+    A small hour gets one file per micro-batch; a large one is split among tasks. A
+    micro-batch that is replayed after a failure replaces what it wrote before.
+    """
+    # Batch numbers belong to one checkpoint.
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+
+    def write(batch: DataFrame, number: int) -> None:
+        # Streams run without adaptive execution, which sizes the files here.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        (batch.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders)
+         .parquet(f"{output}/delivery={stream}-{number}"))
+
+    (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _with_hour(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("arrival_hour", F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz"))
+
+
 def deliver(stream: DataFrame, output: str, checkpoint: str,
             hook: rec.RecordHook = rec.identity_hook) -> None:
     """Write one flagged output per record, partitioned by arrival hour."""
-    hour = F.date_trunc("hour", "arrival_ts").cast("timestamp_ntz").alias("arrival_hour")
-    flagged = rec.transform_records(stream.withColumn("arrival_hour", hour), hook,
-                                    keep=("arrival_hour",))
-    # Most live records share one hour, so an hour is dealt to several tasks.
-    tasks = stream.sparkSession.sparkContext.defaultParallelism
-    flagged = flagged.repartition(tasks, "arrival_hour", F.pmod(F.hash("record_id"), F.lit(tasks)))
-    query = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .partitionBy("arrival_hour").trigger(availableNow=True).start(output))
-    query.awaitTermination()
+    _write_stream(rec.transform_records(_with_hour(stream), hook, keep=("arrival_hour",)), output,
+                  checkpoint, ["arrival_hour"])
 
 
 def activity_stream_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -51,6 +69,20 @@ def activity_stream_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
         "record_id", "result", "data", F.col("arrival_hour").cast("timestamp_ntz"))
 
 
+def deliver_processed(stream: DataFrame, output: str, checkpoint: str, process: rec.RecordFunction) -> None:
+    """Run a user's function on every record of a stream and write what it returns.
+
+    Records that it fails on go to folders of their own, ``result=ProcessingFailed``.
+    """
+    _write_stream(rec.process_records(_with_hour(stream), process, keep=("arrival_hour",)), output,
+                  checkpoint, ["result", "arrival_hour"])
+
+
+def read_processed(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{DELIVERED}, attempts int").parquet(output).select(
+        "record_id", "result", "data", "attempts")
+
+
 def hourly_counts(decoded: DataFrame) -> DataFrame:
     """Count INSERT activity per activity hour and normalised type.
 
