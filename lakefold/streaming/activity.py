@@ -40,9 +40,13 @@ def _write_stream(rows: DataFrame, output: str, checkpoint: str, folders: list[s
     stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
 
     def write(batch: DataFrame, number: int) -> None:
-        # Streams run without adaptive execution, which sizes the files here.
+        # Streams run without adaptive execution, which splits large hours here. Small ones
+        # stay with their tasks: together they are little data, but many files to write.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        # Each task puts its own files in place. A replay overwrites them, so none can stay behind.
         (batch.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders)
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .parquet(f"{output}/delivery={stream}-{number}"))
 
     (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
