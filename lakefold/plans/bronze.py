@@ -61,7 +61,7 @@ def catalog_schema_sync(spark: SparkSession, raw_dir: str) -> DataFrame:
     location = table_path(raw_dir, "acct_changes")
     catalog.register_external(spark, name, location, DECLARED_ACCOUNT_CHANGES)
     observed = read_raw(spark, raw_dir, "acct_changes").schema
-    drift = catalog.sync_table_schema(spark, name, location, DECLARED_ACCOUNT_CHANGES, observed)
+    drift = catalog.sync_table_schema(spark, name, DECLARED_ACCOUNT_CHANGES, observed)
     schema = StructType([StructField(c, StringType()) for c in
                          ("column_name", "change", "declared_type", "observed_type")])
     return spark.createDataFrame(drift, schema)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakefold.operators.generate import generate_bank
 from lakefold.operators.keys import assign_ids, fill_defaults
-from lakefold.operators.ordering import hour_chunk
+from lakefold.session import workspace
 from lakefold.sources.raw import read_snapshot
-from lakefold.spec import CDC_TIMESTAMP, CUSTOMERS, ROW_IN_FILE, SRC_FILE, TIME_ORDER
+from lakefold.spec import CUSTOMERS, ROW_IN_FILE, SRC_FILE, TIME_ORDER
 
 SEED = 42
 # Source defaults for columns an insert may omit.
@@ -31,5 +31,5 @@ def accounts_with_defaults(inserts: DataFrame) -> DataFrame:
 def new_customer_ids(spark: SparkSession, raw_dir: str, inserts: DataFrame) -> DataFrame:
     """Sequential ids for new customers, after the snapshot's largest id."""
     top = read_snapshot(spark, raw_dir, CUSTOMERS).agg(F.max("id")).first()[0] or 0
-    numbered = assign_ids(inserts, TIME_ORDER, hour_chunk(CDC_TIMESTAMP), top)
+    numbered = assign_ids(inserts.select(*TIME_ORDER), TIME_ORDER, top, workspace(spark, "new_customer_ids"))
     return numbered.select(SRC_FILE, ROW_IN_FILE, "new_id")

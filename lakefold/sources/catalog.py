@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 ADDED, RETYPED, DEPRECATED = "added", "retyped", "deprecated"
+DEPRECATED_COMMENT = "deprecated: no longer in the landed files"
 
 
 def register_external(spark: SparkSession, name: str, location: str,
@@ -43,23 +44,35 @@ def schema_drift(declared: StructType, observed: StructType) -> list[tuple]:
     return out
 
 
-def sync_table_schema(spark: SparkSession, name: str, location: str, declared: StructType,
+def sync_table_schema(spark: SparkSession, name: str, declared: StructType,
                       observed: StructType) -> list[tuple]:
-    """Bring a catalog table's definition in line with the landed files.
+    """Bring a catalog table's definition in line with the landed files, in place.
 
+    The entry is never dropped, so its grants, properties and readers stay.
     Added columns are appended and retyped columns take the observed type;
     columns no longer landed stay declared, marked deprecated in their
     comment, so no data is dropped.
     """
     drift = schema_drift(declared, observed)
-    fields = []
-    gone = {c.lower() for c, change, _, _ in drift if change == DEPRECATED}
-    for f in observed.fields:
-        fields.append(f)
-    for f in declared.fields:
-        if f.name.lower() in gone:
-            fields.append(f.__class__(f.name, f.dataType, True,
-                                      {"comment": "deprecated: no longer in the landed files"}))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    register_external(spark, name, location, StructType(fields))
+    quoted = {c: "`" + c.replace("`", "``") + "`" for c, *_ in drift}
+    added = [f"{quoted[c]} {kind}" for c, change, _, kind in drift if change == ADDED]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    for column, change, *_ in drift:
+        if change == DEPRECATED:
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted[column]} COMMENT '{DEPRECATED_COMMENT}'")
+    retyped = {c.lower() for c, change, *_ in drift if change == RETYPED}
+    if retyped:
+        types = {f.name.lower(): f.dataType for f in observed.fields}
+        fields = [StructField(f.name, types[f.name.lower()], f.nullable, f.metadata)
+                  if f.name.lower() in retyped else f for f in spark.table(name).schema.fields]
+        _replace_schema(spark, name, StructType(fields))
     return drift
+
+
+def _replace_schema(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Set the column types of a table over files, for which ALTER TABLE has no statement."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().alterTableDataSchema(state.sqlParser().parseTableIdentifier(name),
+                                         spark._jsparkSession.parseDataType(schema.json()))
+    spark.catalog.refreshTable(name)
