@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakefold.operators import records as rec
 from lakefold.session import workspace
+from lakefold.sources import fs
 from lakefold.sources.raw import stream_files
 from lakefold.spec import ACTIVITY_RECORDS
 
@@ -87,33 +88,59 @@ def read_processed(spark: SparkSession, output: str) -> DataFrame:
         "record_id", "result", "data", "attempts")
 
 
-def hourly_counts(decoded: DataFrame) -> DataFrame:
-    """Count INSERT activity per activity hour and normalised type.
+def _inserts(decoded: DataFrame) -> DataFrame:
+    """Each INSERT record once: its id, hour and normalised activity type."""
+    return decoded.where((F.col("operation") == "INSERT") & F.col("activity_timestamp").isNotNull()).select(
+        "record_id", F.date_trunc("hour", "activity_timestamp").cast("timestamp_ntz").alias("hour"),
+        F.lower(F.trim("activity_type")).alias("activity_type")).dropDuplicates(["record_id"])
 
-    There is no watermark: files may land in any order and records days late,
-    and all are counted.  The state therefore remembers every record id seen;
-    use the RocksDB state store for long streams.
+
+def count_hourly(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Count the INSERT activity of a record stream per activity hour and type.
+
+    Records count however late they arrive, and repeated ones count once. The ids
+    counted so far are kept in a table with a folder per day of activity, not in
+    the stream's state, and a micro-batch looks only at the days it has records
+    of. It then adds its new ids and their counts, each in a folder of its own, so
+    a replay replaces them.
     """
-    deduped = decoded.dropDuplicates(["record_id"])
-    inserts = deduped.where((F.col("operation") == "INSERT")
-                            & F.col("activity_timestamp").isNotNull())
-    return inserts.groupBy(
-        F.date_trunc("hour", "activity_timestamp").cast("timestamp_ntz").alias("hour"),
-        F.lower(F.trim("activity_type")).alias("activity_type"),
-    ).agg(F.count(F.lit(1)).alias("events"))
+    stream_name = hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+    counted = f"{output}/counted"
+
+    def count(batch: DataFrame, number: int) -> None:
+        spark, own = batch.sparkSession, f"{stream_name}-{number}"
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        rows = _inserts(rec.decode_activity(batch)).withColumn("day", F.to_date("hour")).persist()
+        # Days, not records, reach the driver.
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        fresh = rows
+        if days and fs.exists(spark, counted):
+            before = spark.read.schema(COUNTED).parquet(counted).where(
+                F.col("day").isin(days) & (F.col("batch") != own))
+            fresh = rows.join(before.select("record_id"), "record_id", "left_anti")
+        (fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{counted}/batch={own}"))
+        rows.unpersist()
+        (spark.read.schema(COUNTED).parquet(counted).where(F.col("batch") == own)
+         .groupBy("hour", "activity_type").agg(F.count("*").alias("events"))
+         .write.mode("overwrite").parquet(f"{output}/counts/batch={own}"))
+
+    (stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def activity_counts_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Streaming hourly activity counts, kept current in a result table."""
-    work = workspace(spark, "activity_counts_hourly")
-    result, checkpoint = f"{work}/counts", f"{work}/_checkpoint"
-    counts = hourly_counts(rec.decode_activity(read_record_stream(spark, raw_dir)))
+COUNTED = "record_id string, hour timestamp_ntz, activity_type string, batch string, day date"
+COUNTS = "hour timestamp_ntz, activity_type string, events bigint"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole (small) result on each trigger.
-        batch.write.mode("overwrite").parquet(result)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(result)
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts as of the last micro-batch."""
+    return spark.read.schema(COUNTS).parquet(f"{output}/counts").groupBy("hour", "activity_type").agg(
+        F.sum("events").alias("events"))
+
+
+def activity_counts_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Streaming hourly activity counts, updated by each micro-batch."""
+    work = workspace(spark, "activity_counts_hourly")
+    count_hourly(read_record_stream(spark, raw_dir), f"{work}/hourly", f"{work}/_checkpoint")
+    return read_hourly_counts(spark, f"{work}/hourly")
