@@ -41,19 +41,33 @@ def test_hourly_counts_do_not_depend_on_landing_order(spark, small_dir, tmp_path
     records = spark.read.schema(ACTIVITY_RECORDS).parquet(f"{small_dir}/activity_records.parquet")
     ids = sorted(r[0] for r in records.select("record_id").distinct().collect())
     older = F.col("record_id") <= ids[len(ids) // 2]
-    folder = f"{tmp_path}/activity_records.parquet"
-    counts = []
-    for part in (records.where(~older), records.where(older)):
+    folder, out = f"{tmp_path}/activity_records.parquet", f"{tmp_path}/hourly"
+    totals = []
+    # The last part lands again, and then everything is read by a new stream.
+    for part, checkpoint in ((records.where(~older), "one"), (records.where(older), "one"),
+                             (records.where(older), "one"), (records.limit(0), "two")):
         part.coalesce(1).write.mode("append").parquet(folder)
         stream = activity.read_record_stream(spark, str(tmp_path), max_files_per_trigger=1)
-        rows = activity.hourly_counts(activity.rec.decode_activity(stream))
-        out = f"{tmp_path}/counts"
-        (rows.writeStream.outputMode("complete").trigger(availableNow=True)
-         .option("checkpointLocation", f"{tmp_path}/checkpoint")
-         .foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(out)).start().awaitTermination())
-        counts.append(spark.read.parquet(out).agg(F.sum("events")).first()[0])
-    assert bag(spark.read.parquet(out)) == bag(activity.activity_counts_hourly(spark, small_dir))
-    assert counts[0] < counts[1]
+        activity.count_hourly(stream, out, f"{tmp_path}/{checkpoint}")
+        totals.append(activity.read_hourly_counts(spark, out).agg(F.sum("events")).first()[0])
+    assert bag(activity.read_hourly_counts(spark, out)) == bag(activity.activity_counts_hourly(spark, small_dir))
+    assert totals[0] < totals[1] == totals[2] == totals[3]
+
+
+def test_replayed_counts_replace_their_own(spark, small_dir, tmp_path):
+    """The last micro-batch is written, but its commit is lost."""
+    out, checkpoint = f"{tmp_path}/hourly", f"{tmp_path}/checkpoint"
+    records = spark.read.schema(ACTIVITY_RECORDS).parquet(f"{small_dir}/activity_records.parquet")
+    records.repartition(2).write.parquet(f"{tmp_path}/activity_records.parquet")
+    results = []
+    for _ in range(2):
+        stream = activity.read_record_stream(spark, str(tmp_path), max_files_per_trigger=1)
+        activity.count_hourly(stream, out, checkpoint)
+        results.append(bag(activity.read_hourly_counts(spark, out)))
+        last = max((int(p.name), p) for p in (tmp_path / "checkpoint/commits").iterdir() if p.name.isdigit())
+        for name in (last[1].name, f".{last[1].name}.crc"):
+            (last[1].parent / name).unlink(missing_ok=True)
+    assert results[0] == results[1]
 
 
 def test_merge_into_an_empty_snapshot_and_upsert_without_target(spark, small_dir):
