@@ -7,11 +7,12 @@ whole. So each block is joined on its own, within that short range, and the
 pairs found are verified exactly. A pair within range in several blocks counts
 in the first of them only.
 
-For the range join a block's first coordinate is cut into strips that hold
-about equally many vectors. Those at home in a strip and its visitors from the
-strips below are dealt into parts of bounded size, and joined part by part, so
-no task has to hold more than two parts, however large the table or a cluster
-in it. Equal vectors are joined once, with their number.
+The vectors are packed into parts of bounded size, and every task joins two
+parts. They are read from the shared folder where they are needed, so what is
+written stays in proportion to the table. For the range join of a block, one part
+is halved again and again, each time on another coordinate, and every half goes on
+only with those vectors of the other part that are still within range of it.
+Equal vectors are joined once, with their number.
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing; rows with a null id link with nothing either.
 """
@@ -19,22 +20,27 @@ nothing; rows with a null id link with nothing either.
 from __future__ import annotations
 
 import math
-import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from lakefold.llm.components import components
-from lakefold.llm.tables import read_table, stored
+from lakefold.llm.tables import arrow_batches, read_table, stored
 
 BLOCKS = 4
-STRIP_ROWS = 4096       # a part holds about twice as many at most
-PLACES_AT_ONCE = 1_000_000
+STRIP_ROWS = 16_384     # vectors in a part
+CELL_ROWS = 256         # a part is halved until no more are left
+DISTANCES_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 100_000
 LEAST_COSINE = 0.95
 #: Rounding differs between ways to compute a distance; pairs this near the limit are verified.
 SLACK = 1e-9
+#: The same for distances in single precision.
+SINGLE_SLACK = 1e-5
 
 
 def rotation(size: int) -> np.ndarray:
@@ -67,6 +73,46 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return root
 
 
+def cells(part: np.ndarray, home: np.ndarray, others: np.ndarray, spare: np.ndarray,
+          axis: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows at home in small groups, each with all the others that may be in range of it.
+
+    ``spare`` is what is left of each other row's squared range after the coordinates
+    before ``axis``.
+    """
+    if len(home) <= CELL_ROWS or axis == part.shape[1]:
+        yield home, others
+        return
+    x, middle = part[others, axis], len(home) // 2
+    order = np.argpartition(part[home, axis], middle)
+    for half in (home[order[:middle]], home[order[middle:]]):
+        left = spare - (x - np.clip(x, part[half, axis].min(), part[half, axis].max())) ** 2
+        within = left >= 0
+        if within.any():
+            yield from cells(part, half, others[within], left[within], axis + 1)
+
+
+def near_pairs(part: np.ndarray, home: np.ndarray, others: np.ndarray,
+               limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of another row and one at home whose squared distance may be within ``limit``."""
+    squares, ones = (part ** 2).sum(axis=1)[:, None], np.ones((len(part), 1))
+    # The product of these two is the squared distance.
+    x = np.hstack([part, squares, ones]).astype(np.float32)
+    y = np.hstack([-2 * part, ones, squares]).astype(np.float32)
+    found, waiting = [], 0
+    for cell, rows in cells(part, home, others, np.full(len(others), limit)):
+        step = max(1, DISTANCES_AT_ONCE // len(cell))
+        for some in (rows[i:i + step] for i in range(0, len(rows), step)):
+            i, j = np.divmod(np.flatnonzero(x[some] @ y[cell].T <= limit + SINGLE_SLACK), len(cell))
+            found.append((some[i], cell[j]))
+            waiting += len(i)
+            if waiting >= PAIRS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, waiting = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
 def links_in_strip(ids, counts, vectors, home, across, block, edges, least_cosine):
     """Links among the vectors at home or, if ``across``, from the others to them.
 
@@ -76,29 +122,24 @@ def links_in_strip(ids, counts, vectors, home, across, block, edges, least_cosin
     budget = (2 - 2 * least_cosine) * np.diff(edges) / edges[-1] + SLACK
     order = np.argsort(ids, kind="stable")
     ids, counts, vectors, home = ids[order], counts[order], vectors[order], home[order]
-    part = vectors[:, edges[block]:edges[block + 1]]
-    squares = (part ** 2).sum(axis=1)
     at_home = np.flatnonzero(home)
     others = np.flatnonzero(~home) if across else at_home
     n_links, pairs = np.zeros(len(ids), dtype=np.int64), []
-    step = max(1, 4_000_000 // max(len(at_home), 1))
-    for first in range(0, len(others), step):
-        rows = others[first:first + step]
-        near = squares[rows, None] + squares[at_home] - 2 * part[rows] @ part[at_home].T
-        i, j = np.nonzero(near <= budget[block])
-        i, j = rows[i], at_home[j]
+    for i, j in near_pairs(vectors[:, edges[block]:edges[block + 1]], at_home, others, budget[block]):
         if not across:
             i, j = i[i < j], j[i < j]
-        for start in range(0, len(i), 100_000):
-            a, b = i[start:start + 100_000], j[start:start + 100_000]
+        for start in range(0, len(i), PAIRS_AT_ONCE):
+            a, b = i[start:start + PAIRS_AT_ONCE], j[start:start + PAIRS_AT_ONCE]
             x, y = vectors[a], vectors[b]
-            within = block_distances(x, y, edges) <= budget
-            good = ((x * y).sum(axis=1) >= least_cosine) & (within.argmax(axis=1) == block)
+            good = np.einsum("ij,ij->i", x, y) >= least_cosine
+            good[good] = (block_distances(x[good], y[good], edges) <= budget).argmax(axis=1) == block
             a, b = a[good], b[good]
-            np.add.at(n_links, a, counts[b])
-            np.add.at(n_links, b, counts[a])
+            if not len(a):
+                continue
+            n_links += np.bincount(a, counts[b], len(ids)).astype(np.int64)
+            n_links += np.bincount(b, counts[a], len(ids)).astype(np.int64)
             # A spanning forest connects what all the links connect.
-            root = _roots(a, b, len(ids)) if len(a) else np.arange(len(ids))
+            root = _roots(a, b, len(ids))
             joined = np.flatnonzero(root != np.arange(len(ids)))
             pairs.append((joined, root[joined]))
     a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.array([], int),) * 2
@@ -114,123 +155,87 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
     ``vectors`` has ``vec_id`` and ``embedding``; vectors of different lengths
     never link. Rows that repeat an id are linked like any other rows.
     """
+    spark = vectors.sparkSession
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    numbers = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-        & F.exists("embedding", lambda x: x != 0), F.col("embedding")).alias("embedding"))
-    distinct = stored(rows.where(F.col("embedding").isNotNull()).groupBy("embedding").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
+        & F.exists("embedding", lambda x: x != 0), numbers).alias("embedding"))
+    # Two hashes, 128 bits, stand for a vector where rows are only told apart.
+    key = F.xxhash64("embedding").alias("key"), F.xxhash64(F.lit(1), "embedding").alias("check")
+    names = ["first_id", "copies", "key", "check"]
+    distinct = rows.where(F.col("embedding").isNotNull()).groupBy("embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).select("embedding", *names[:2], *key)
+
+    def pack(batches):
+        """Vectors of one length together, up to ``strip_rows`` in a row."""
+        waiting: dict[int, pa.Table] = {}
+
+        def packed(size, rows):
+            rows = rows.combine_chunks()
+            values = rows.column("embedding").combine_chunks().flatten().to_numpy()
+            lists = [pa.array([rows.column(name).to_numpy()]) for name in names]
+            return pa.RecordBatch.from_arrays([pa.array([size]), *lists, pa.array([values.tobytes()])],
+                                              names=["size", *names, "numbers"])
 
-    def rotate(batches):
         for batch in batches:
-            size, numbers, leads, deal = [], [], [], []
-            for vector in batch.column("embedding").to_pylist():
-                x = np.array(vector, dtype=np.float64)
-                deal.append(zlib.crc32(x.tobytes()))
-                x /= np.abs(x).max()
-                x = x / np.linalg.norm(x) @ rotation_of(len(x))
-                size.append(len(x))
-                numbers.append(x.tobytes())
-                lead = x[block_edges(len(x), blocks)[:-1]]
-                leads.append(np.pad(lead, (0, blocks - len(lead))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("first_id"), batch.column("copies"), pa.array(size, pa.int64()),
-                 pa.array(numbers, pa.binary()), pa.array(leads, pa.list_(pa.float64())),
-                 pa.array(deal, pa.int64())],
-                names=["first_id", "copies", "size", "numbers", "leads", "deal"])
-
+            sizes = batch.column("embedding").value_lengths().to_numpy()
+            for size in map(int, np.unique(sizes)):
+                rows = pa.Table.from_batches([batch.filter(pa.array(sizes == size))])
+                rows = pa.concat_tables([waiting[size], rows]) if size in waiting else rows
+                while len(rows) >= strip_rows:
+                    yield packed(size, rows.slice(0, strip_rows))
+                    rows = rows.slice(strip_rows)
+                waiting[size] = rows
+        for size, rows in waiting.items():
+            if len(rows):
+                yield packed(size, rows)
+
+    # Few tasks fill their parts; each writes a bounded number of them.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / (16 * strip_rows)))
+    parts = stored(distinct.coalesce(tasks).mapInArrow(
+        pack, "size long, first_id array<long>, copies array<long>, key array<long>, check array<long>, "
+              "numbers binary").withColumn("part", F.monotonically_increasing_id()), "packed-vectors")
     rotations: dict[int, np.ndarray] = {}
 
-    def rotation_of(size: int) -> np.ndarray:
+    def rotated(numbers: bytes, size: int) -> np.ndarray:
         if size not in rotations:
             rotations[size] = rotation(size)
-        return rotations[size]
-
-    rotated = stored(distinct.mapInArrow(
-        rotate, "first_id long, copies long, size long, numbers binary, leads array<double>, deal long"),
-        "rotated-vectors")
-    strips = max(1, math.ceil(rotated.count() / strip_rows))
-    ranks = [i / strips for i in range(1, strips)]
-    bounds = rotated.agg(*(F.percentile_approx(F.col("leads")[b], ranks or [0.5],
-                                                max(10_000, 10 * strips))
-                           for b in range(blocks))).first()
-    bounds = [np.array(b if ranks and b else [], dtype=np.float64) for b in bounds]
-
-    def reached(batch, b):
-        """First and last strip of every vector in a block; where it lacks the block, none."""
-        leads = np.array(batch.column("leads").to_pylist()).reshape(-1, blocks)[:, b]
-        sizes, which = np.unique(batch.column("size").to_numpy(), return_inverse=True)
-        share = np.array([np.diff(block_edges(n, blocks))[b] / n if b < n else -1 for n in sizes])[which]
-        reach = np.sqrt(np.maximum((2 - 2 * least_cosine) * share + SLACK, 0))
-        low = np.searchsorted(bounds[b], leads)
-        return low, np.where(share < 0, low - 1, np.searchsorted(bounds[b], leads + reach))
-
-    def count(batches):
-        """How many vectors have their first and their last strip where."""
-        ends = np.zeros((2, blocks, strips), dtype=np.int64)
-        for batch in batches:
-            for b in range(blocks if batch.num_rows else 0):
-                low, high = reached(batch, b)
-                for total, strip in zip(ends[:, b], (low, high)):
-                    total += np.bincount(strip[high >= low], minlength=strips)
-        block, strip = np.nonzero(ends.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (block, strip, *ends[:, block, strip])],
-                                         names=["block", "strip", "first", "last"])
-
-    first, last = np.zeros((2, blocks, strips), dtype=np.int64)
-    for r in (rotated.select("size", "leads").mapInArrow(count, "block long, strip long, first long, last long")
-              .groupBy("block", "strip").agg(F.sum("first"), F.sum("last")).collect()):
-        first[r[0], r[1]], last[r[0], r[1]] = r[2], r[3]
-    visitors = first.cumsum(axis=1) - last.cumsum(axis=1) + last - first
-    home_parts, visitor_parts = (-(-n // (2 * strip_rows)) for n in (first, visitors))
-
-    def place(batches):
-        """Each vector in every pair of parts that it is joined in.
-
-        A strip's parts are numbered, those at home first. Each part at home is
-        joined with itself and with all later parts.
-        """
-        step = max(1, PLACES_AT_ONCE // strips)
-        for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
-            deal = batch.column("deal").to_numpy()
-            for b in range(blocks):
-                low, high = reached(batch, b)
-                n = high - low + 1
-                row = np.repeat(np.arange(len(n)), n)
-                strip = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                at_home, of_home, of_visitors = strip == low[row], home_parts[b, strip], visitor_parts[b, strip]
-                part = np.where(at_home, deal[row] % np.maximum(of_home, 1),
-                                of_home + deal[row] % np.maximum(of_visitors, 1))
-                n = np.where(at_home, of_home + of_visitors, of_home)
-                other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                row, strip, part = (np.repeat(x, n) for x in (row, strip, part))
-                for start in range(0, len(row), 10_000):
-                    r, s, p, o = (x[start:start + 10_000] for x in (row, strip, part, other))
-                    taken = batch.select(["first_id", "copies", "size", "numbers"]).take(pa.array(r))
-                    yield pa.RecordBatch.from_arrays(
-                        [*taken.columns, *map(pa.array, (np.full(len(r), b), s, np.minimum(p, o),
-                                                         np.maximum(p, o), o >= p))],
-                        names=[*taken.schema.names, "block", "strip", "part", "other", "home"])
-
-    def link(key, table):
-        size, block = key[0].as_py(), key[1].as_py()
-        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist())).reshape(-1, size)
-        found = links_in_strip(table.column("first_id").to_numpy(), table.column("copies").to_numpy(),
-                               numbers, table.column("home").to_numpy(), key[3] != key[4],
-                               block, block_edges(size, blocks), least_cosine)
-        return pa.table(dict(zip(["id", "links", "root"], found)))
-
-    placed = rotated.mapInArrow(place, "first_id long, copies long, size long, numbers binary, "
-                                       "block long, strip long, part long, other long, home boolean")
-    found = stored(placed.groupBy("size", "block", "strip", "part", "other").applyInArrow(
-        link, "id long, links long, root long"), "vector-links")
+        x = np.frombuffer(numbers, np.float32 if single else np.float64).reshape(-1, size).astype(np.float64)
+        x /= np.abs(x).max(axis=1)[:, None]
+        return x / np.linalg.norm(x, axis=1)[:, None] @ rotations[size]
+
+    def link(batches):
+        for pair in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            size, across = pair.column("size")[0].as_py(), pair.column("across")[0].as_py()
+            sides = ("a", "b") if across else ("a",)
+            ids, copies = (np.concatenate([pair.column(f"{side}_{name}").flatten().to_numpy() for side in sides])
+                           for name in ("first_id", "copies"))
+            x = np.concatenate([rotated(pair.column(f"{side}_numbers")[0].as_py(), size) for side in sides])
+            home = np.arange(len(ids)) < len(pair.column("a_first_id").flatten())
+            edges = block_edges(size, blocks)
+            for block in range(len(edges) - 1):
+                found = links_in_strip(ids, copies, x, home, across, block, edges, least_cosine)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["id", "links", "root"])
+
+    # Each task reads the parts that it joins; a shuffle would write every part once for each other one.
+    pairs = parts.alias("a").join(parts.alias("b").hint("shuffle_replicate_nl"),
+                                  F.expr("a.size = b.size AND a.part <= b.part")).select(
+        "a.size", F.expr("a.part < b.part").alias("across"),
+        *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab"
+          for name in ("first_id", "copies", "numbers")))
+    with arrow_batches(spark, 1):
+        found = stored(pairs.mapInArrow(link, "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select("id", "root"))
-    known = (distinct.join(counts, F.col("first_id") == counts["id"], "left").drop("id")
+    members = parts.select(F.explode(F.arrays_zip(*names)).alias("_row")).select("_row.*")
+    known = (members.join(counts, F.col("first_id") == counts["id"], "left").drop("id")
              .join(groups, F.col("first_id") == groups["id"], "left")
-             .select(F.col("embedding").alias("_vector"),
-                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("_links"),
+             .select("key", "check", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("_links"),
                      F.coalesce("component_id", "first_id").alias("_component")))
-    return rows.join(stored(known, "vector-groups"), F.col("embedding") == F.col("_vector"), "left").select(
+    keyed = rows.select("vec_id", *(F.when(F.col("embedding").isNotNull(), k).alias(name)
+                                    for k, name in zip(key, names[2:])))
+    return keyed.join(stored(known, "vector-groups"), ["key", "check"], "left").select(
         "vec_id", F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("_component", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.coalesce("_component", "vec_id"), F.lit(True)).alias("kept"))
