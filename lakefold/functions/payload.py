@@ -38,16 +38,25 @@ def decoded_text(data) -> Column:
 
 
 def parsed(data) -> Column:
-    """The payload as a VARIANT, NULL when it is not base64 of UTF-8 JSON.
+    """The payload as a VARIANT, NULL when it is not base64 of UTF-8 JSON."""
+    text = decoded_text(data)
+    return only_value(text, parsed_pair(text))
+
+
+def parsed_pair(text) -> Column:
+    """A text parsed as the first of two array elements, the other being its checksum."""
+    text = _col(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
 
-    The parser ignores what follows a complete value. So the text is parsed as
-    the first of two array elements, the other being its checksum: only text
-    that is one value leaves the checksum in second place.
+
+def only_value(text, pair) -> Column:
+    """The value that a text consists of, given its parsed pair.
+
+    The parser ignores what follows a complete value, but only a text that is one
+    value leaves the checksum in second place.
     """
-    text = decoded_text(data)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5(text),
-                  F.variant_get(pair, "$[0]", "variant"))
+    return F.when(F.try_variant_get(_col(pair), "$[1]", "string") == F.md5(_col(text)),
+                  F.variant_get(_col(pair), "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -67,10 +76,10 @@ def failure_reason(data, v: Column) -> Column:
     d = _col(data)
     clean = strip_line_breaks(d)
     raw = F.try_to_binary(clean, F.lit("base64"))
-    return (F.when(d.isNull() | (d == ""), F.lit(MISSING))
+    return (F.when(v.isNotNull(), F.when(~message_ok(v), F.lit(NOT_OBJECT)))
+            .when(d.isNull() | (d == ""), F.lit(MISSING))
             .when(~clean.rlike(BASE64_PATTERN) | raw.isNull(), F.lit(BAD_BASE64))
-            .when(v.isNull(), F.lit(BAD_JSON))
-            .when(~message_ok(v), F.lit(NOT_OBJECT)))
+            .otherwise(F.lit(BAD_JSON)))
 
 
 def field(v: Column, path: str, type_: str = "string") -> Column:

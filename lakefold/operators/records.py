@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefold.functions import payload as p
@@ -28,10 +28,20 @@ def identity_hook(records: DataFrame) -> DataFrame:
     return records
 
 
+def once(records: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a costly column that is computed once per record, however often it is used.
+
+    Spark copies the expression of a plain column into the filters and columns that use
+    it, and then decodes a record dozens of times. It doesn't do so with exploded ones.
+    """
+    return records.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_message(records: DataFrame, data: str = "data") -> DataFrame:
     """Add the parsed message (VARIANT) and the failure reason of each record."""
-    parsed = records.withColumn(MESSAGE, p.parsed(data))
-    return parsed.withColumn("reason", p.failure_reason(data, F.col(MESSAGE)))
+    pairs = once(once(records, p.decoded_text(data), "_text"), p.parsed_pair("_text"), "_pair")
+    parsed = once(pairs, p.only_value("_text", "_pair"), MESSAGE).drop("_text", "_pair")
+    return once(parsed, p.failure_reason(data, F.col(MESSAGE)), "reason")
 
 
 def transform_records(records: DataFrame, hook: RecordHook = identity_hook,

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakefold.plans import activity as activity_jobs
 from lakefold.functions.payload import failure_reason, field, parsed
 from lakefold.operators.compaction import latest_changes
 from lakefold.plans import history, loads, merges, quality
@@ -111,3 +112,9 @@ def test_reports_write_nothing(spark, small_dir):
                    history.snapshot_diff, history.impacted_buckets):
         report(spark, small_dir).collect()
     assert glob_files(spark, f"{shared_dir(spark)}/lakefold/*/*/*") == before
+
+
+def test_records_are_decoded_once(spark, small_dir, capsys):
+    activity_jobs.decoded_messages(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson") == 1
