@@ -9,8 +9,9 @@ records the consumed input once the data is in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.functions.buckets import BUCKET, bucket
@@ -142,12 +143,19 @@ def finish_interrupted(spark: SparkSession, spec: TableSpec, table_path: str, li
                           journal.batch_folder(work, spec.name, batch_id), schema)
 
 
-def current_rows(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
-    """The rows a merge would publish, for reports: nothing is written."""
+def current_rows(spark: SparkSession, raw_dir: str, spec: TableSpec, columns: Sequence[str] | None = None,
+                 shape: Callable[[str], Column] = F.col) -> DataFrame:
+    """The rows a merge would publish, for reports: nothing is written.
+
+    With ``columns``, only those besides the key, each as ``shape`` makes it. What a report
+    doesn't need is left out before changes are compacted, since a sort holds whole rows.
+    """
     keys = list(spec.keys)
-    latest = latest_changes(valid_changes(read_changes(spark, raw_dir, spec), keys), keys, TIME_ORDER)
-    return apply_changes(read_snapshot(spark, raw_dir, spec).select(*spec.columns), latest, keys,
-                         spec.columns).select(*spec.columns)
+    columns = keys + [c for c in columns or spec.columns if c not in keys]
+    values = [F.col(c) if c in keys else shape(c).alias(c) for c in columns]
+    changes = valid_changes(read_changes(spark, raw_dir, spec), keys).select(*values, CDC_OPERATION, *TIME_ORDER)
+    return apply_changes(read_snapshot(spark, raw_dir, spec).select(*values),
+                         latest_changes(changes, keys, TIME_ORDER), keys, columns).select(*columns)
 
 
 def run_merge(spark: SparkSession, raw_dir: str, spec: TableSpec, job: str,

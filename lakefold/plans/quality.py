@@ -61,7 +61,10 @@ def check_email_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
     """NULLs in the source's NOT NULL columns of current customers and transactions."""
-    return _not_null(current_tables(spark, raw_dir, ("customers", "transactions")))
+    # Whether there is a value says enough.
+    return _not_null({spec.name: current_rows(spark, raw_dir, spec, spec.not_null,
+                                              lambda c: F.when(F.col(c).isNotNull(), True))
+                      for spec in (CUSTOMERS, TRANSACTIONS)})
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ def customer_account_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def account_net_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deposits, withdrawals and net flow per account over current transactions."""
-    txns = current_tables(spark, raw_dir, ("transactions",))["transactions"]
+    txns = current_rows(spark, raw_dir, TRANSACTIONS, ["account_number", "type", "amount"])
     kind = F.lower(F.trim("type"))
     dep = money_sum(F.when(kind == "deposit", F.col("amount")))
     wd = money_sum(F.when(kind == "withdrawal", F.col("amount")))
@@ -148,6 +151,6 @@ def account_net_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def transactions_daily_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Transaction count and amount per day and type over current transactions."""
-    txns = current_tables(spark, raw_dir, ("transactions",))["transactions"]
+    txns = current_rows(spark, raw_dir, TRANSACTIONS, ["date", "type", "amount"])
     return txns.groupBy(F.to_date("date").alias("day"), "type").agg(
         F.count(F.lit(1)).alias("txns"), money_sum("amount").alias("amount"))

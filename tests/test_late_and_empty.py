@@ -118,3 +118,11 @@ def test_records_are_decoded_once(spark, small_dir, capsys):
     activity_jobs.decoded_messages(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert plan.count("parseJson") == 1
+
+
+def test_reports_sort_only_the_columns_they_need(spark, small_dir, capsys):
+    for report, unused in ((quality.account_net_flow, "description"), (quality.transactions_daily_totals, "description"),
+                           (quality.check_not_null, "dms_timestamp")):
+        capsys.readouterr()
+        report(spark, small_dir).explain()
+        assert unused not in capsys.readouterr().out
