@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakefold.operators.compaction import drop_copies
 from lakefold.operators.generate import generate_bank
 from lakefold.plans import activity, bronze, changelog, merges
 from lakefold.sources.raw import read_changes, read_raw
@@ -227,6 +228,18 @@ def test_landed_files_read_back_by_name(spark, odd_dir):
     assert [r.row_in_file for r in one] == sorted(r.row_in_file for r in one)
 
 
+def test_landing_shuffles_rows_once(spark, odd_dir, monkeypatch):
+    from lakefold.sinks import bronze
+
+    plans = []
+    monkeypatch.setattr(bronze, "drop_copies", lambda rows: plans.append(drop_copies(rows)) or plans[-1])
+    changes = read_changes(spark, odd_dir, BANK_ACCOUNTS).limit(50).localCheckpoint()
+    landed = bronze.land_files(spark, changes, tempfile.mkdtemp(prefix="lakefold-landing-"))
+    assert len(landed) == changes.select("src_file").distinct().count()
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_generated_tables_keep_source_constraints(spark):
     from lakefold.operators import constraints as c
     from lakefold.operators.generate import bank_tables
