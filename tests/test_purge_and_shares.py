@@ -67,6 +67,24 @@ def test_purge_keeps_the_current_table_and_untouched_files(spark, odd_dir, tmp_p
     assert purge_deleted(spark, root, folder, CUSTOMERS).count() == 0
 
 
+def test_files_are_replaced_side_by_side(spark, tmp_path, monkeypatch):
+    import threading
+
+    from lakefold.sinks import bronze
+
+    rows = spark.createDataFrame([("a/1.parquet", 1), ("a/2.parquet", 1)], "src_file string, row_in_file long")
+    land_files(spark, rows, str(tmp_path))
+    original, both = bronze.fs.replace, threading.Barrier(2, timeout=60)
+
+    def meet(*args):
+        both.wait()
+        original(*args)
+
+    monkeypatch.setattr(bronze.fs, "replace", meet)
+    assert land_files(spark, rows, str(tmp_path), emptied=[]) == ["a/1.parquet", "a/2.parquet"]
+    assert spark.read.parquet(str(tmp_path / "a")).count() == 2
+
+
 def test_shares_of_rewritten_files(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         want = []
