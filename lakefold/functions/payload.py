@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole groups of four base64 characters, optionally ending in one padded group.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Whole groups of four base64 characters, optionally ending in one padded group. The
+# groups never give characters back, so a long text costs one pass.
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 MISSING = "missing"
 BAD_BASE64 = "bad_base64"
@@ -27,14 +28,24 @@ def _col(c) -> Column:
 
 
 def strip_line_breaks(data) -> Column:
-    return F.regexp_replace(_col(data), r"[\r\n]", "")
+    return F.replace(F.replace(_col(data), F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
+
+
+def decoded_bytes(clean) -> Column:
+    """The bytes of a base64 text without line breaks, NULL when it isn't one."""
+    clean = _col(clean)
+    return F.when(clean.rlike(BASE64_PATTERN), F.try_to_binary(clean, F.lit("base64")))
+
+
+def utf8_text(raw) -> Column:
+    """Bytes as text, NULL when they are not UTF-8."""
+    text = _col(raw).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def decoded_text(data) -> Column:
     """The UTF-8 text inside a base64 payload, NULL when either step fails."""
-    clean = strip_line_breaks(data)
-    raw = F.when(clean.rlike(BASE64_PATTERN), F.try_to_binary(clean, F.lit("base64")))
-    return F.when(F.is_valid_utf8(raw), raw.cast("string"))
+    return utf8_text(decoded_bytes(strip_line_breaks(data)))
 
 
 def parsed(data) -> Column:

@@ -39,7 +39,9 @@ def once(records: DataFrame, value: Column, name: str) -> DataFrame:
 
 def with_message(records: DataFrame, data: str = "data") -> DataFrame:
     """Add the parsed message (VARIANT) and the failure reason of each record."""
-    pairs = once(once(records, p.decoded_text(data), "_text"), p.parsed_pair("_text"), "_pair")
+    raw = once(once(records, p.strip_line_breaks(data), "_clean"), p.decoded_bytes("_clean"), "_raw")
+    texts = once(raw, p.utf8_text("_raw"), "_text").drop("_clean", "_raw")
+    pairs = once(texts, p.parsed_pair("_text"), "_pair")
     parsed = once(pairs, p.only_value("_text", "_pair"), MESSAGE).drop("_text", "_pair")
     return once(parsed, p.failure_reason(data, F.col(MESSAGE)), "reason")
 
