@@ -75,3 +75,29 @@ def test_bucket_filter_prunes_folders(spark, small_dir):
     text = plan(spark.read.parquet(path).where(bucket_filter([2, 7])).select("id"))
     assert "PartitionFilters: [isnotnull(bucket" in text or "bucket#" in text
     assert "IN (2,7)" in text
+
+
+def test_records_pass_the_base64_check_once_besides_the_failure_reason(spark):
+    from lakefold.operators.records import with_message
+
+    records = spark.createDataFrame([("r1", "e30=")], "record_id string, data string")
+    plan = with_message(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 2
+
+
+def test_tasks_read_little_shuffled_data_unless_the_session_says_otherwise(spark):
+    from lakefold.session import ADVISORY, apply_defaults
+    from lakefold.sinks.bucketed import target_file_size
+
+    before = spark.conf.get(ADVISORY, None)
+    try:
+        spark.conf.unset(ADVISORY)
+        apply_defaults(spark)
+        assert spark.conf.get(ADVISORY) == "16m"
+        spark.conf.set(ADVISORY, "8m")
+        apply_defaults(spark)
+        assert spark.conf.get(ADVISORY) == "8m"
+        with target_file_size(spark):
+            assert int(spark.conf.get(ADVISORY).removesuffix("b")) <= 128 * 2 ** 20
+    finally:
+        spark.conf.unset(ADVISORY) if before is None else spark.conf.set(ADVISORY, before)
