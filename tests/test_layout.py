@@ -220,3 +220,28 @@ def test_upsert_rerun_after_crash_during_publish(spark, monkeypatch):
     loads.upsert_files(spark, table, changes, SPEC.columns, ["id"], work, "b1", SPEC.name)
     assert_same(spark.read.parquet(table).collect(), spark.read.parquet(f"{clean}/t").collect(),
                 "resumed upsert")
+
+
+def test_folders_are_listed_by_few_tasks(spark):
+    from lakefold.session import apply_defaults
+
+    apply_defaults(spark)
+    path = f"{tempfile.mkdtemp(prefix='run-')}/t"
+    spark.range(80).selectExpr("id", "id AS part").coalesce(1).write.partitionBy("part").parquet(path)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "folders of a table")
+    try:
+        assert spark.read.schema("id bigint, part bigint").parquet(path).columns == ["id", "part"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("listing")]
+    tasks = [context.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert tasks and max(tasks) <= 32
+
+
+def test_figures_are_written_without_a_python_worker(spark):
+    from lakefold.sinks.progress import PROGRESS_SCHEMA, one_row
+
+    row = one_row(spark, ("t", "b", None, 3, "2024-03-01T10:00:00.000001"), PROGRESS_SCHEMA)
+    assert "ExistingRDD" not in row._jdf.queryExecution().executedPlan().toString()
+    assert tuple(row.first()) == ("t", "b", None, 3, dt.datetime(2024, 3, 1, 10, 0, 0, 1))
