@@ -1,6 +1,6 @@
 """Decoding of stream payloads: base64 text holding a UTF-8 JSON message.
 
-All checks are native expressions: a strict base64 pattern (after removing
+All checks are native expressions: a strict base64 check (after removing
 line breaks, which encoders insert into long output), UTF-8 validation of
 the decoded bytes, and JSON parsing into a VARIANT, from which typed fields
 are read with ``try_variant_get`` so a missing or unconvertible field is NULL.
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole groups of four base64 characters, optionally ending in one padded group. The
-# groups never give characters back, so a long text costs one pass.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Base64 characters and at most two of padding; the length tells whether groups of four are whole.
+BASE64_PATTERN = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 MISSING = "missing"
 BAD_BASE64 = "bad_base64"
@@ -31,10 +30,16 @@ def strip_line_breaks(data) -> Column:
     return F.replace(F.replace(_col(data), F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
 
 
+def is_base64(clean) -> Column:
+    """True for whole groups of four base64 characters, of which the last may be padded."""
+    clean = _col(clean)
+    return (F.octet_length(clean) % 4 == 0) & clean.rlike(BASE64_PATTERN)
+
+
 def decoded_bytes(clean) -> Column:
     """The bytes of a base64 text without line breaks, NULL when it isn't one."""
     clean = _col(clean)
-    return F.when(clean.rlike(BASE64_PATTERN), F.try_to_binary(clean, F.lit("base64")))
+    return F.when(is_base64(clean), F.try_to_binary(clean, F.lit("base64")))
 
 
 def utf8_text(raw) -> Column:
@@ -70,15 +75,16 @@ def only_value(text, pair) -> Column:
                   F.variant_get(_col(pair), "$[0]", "variant"))
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_object(v: Column, path: str = "$") -> Column:
+    # Only an object can be read as a struct, and one without fields copies nothing.
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
 def message_ok(v: Column, parts=("data", "metadata")) -> Column:
     """True when the message is an object whose ``parts`` are objects."""
     ok = _is_object(v)
     for p in parts:
-        ok = ok & _is_object(F.variant_get(v, f"$.{p}", "variant"))
+        ok = ok & _is_object(v, f"$.{p}")
     return ok
 
 
@@ -89,7 +95,7 @@ def failure_reason(data, v: Column) -> Column:
     raw = F.try_to_binary(clean, F.lit("base64"))
     return (F.when(v.isNotNull(), F.when(~message_ok(v), F.lit(NOT_OBJECT)))
             .when(d.isNull() | (d == ""), F.lit(MISSING))
-            .when(~clean.rlike(BASE64_PATTERN) | raw.isNull(), F.lit(BAD_BASE64))
+            .when(~is_base64(clean) | raw.isNull(), F.lit(BAD_BASE64))
             .otherwise(F.lit(BAD_JSON)))
 
 

@@ -69,12 +69,16 @@ def activity_log_current(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def activity_late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Records that reached the lake more than ten minutes after their commit."""
-    m = decoded_messages(spark, raw_dir).where(F.col("commit_ts").isNotNull())
+    """Records that reached the lake more than ten minutes after their commit.
+
+    Copies of a record are equal, so they are dropped among the late ones only.
+    """
+    m = rec.decode_activity(read_records(spark, raw_dir)).where(F.col("commit_ts").isNotNull())
     lateness = F.timestamp_diff("MICROSECOND", F.col("commit_ts"),
                                 F.col("arrival_ts")) / F.lit(1_000_000.0)
     return (m.withColumn("lateness_seconds", lateness)
             .where(F.col("lateness_seconds") > LATE_AFTER_SECONDS)
+            .dropDuplicates(["record_id"])
             .select("record_id", "id", "commit_ts", "arrival_ts", "lateness_seconds"))
 
 

@@ -101,3 +101,25 @@ def test_tasks_read_little_shuffled_data_unless_the_session_says_otherwise(spark
             assert int(spark.conf.get(ADVISORY).removesuffix("b")) <= 128 * 2 ** 20
     finally:
         spark.conf.unset(ADVISORY) if before is None else spark.conf.set(ADVISORY, before)
+
+
+def test_late_records_are_found_before_the_shuffle(spark, small_dir):
+    from lakefold.plans.activity import activity_late_arrivals
+
+    text = plan(activity_late_arrivals(spark, small_dir))
+    assert text.index("Exchange") < text.rindex("timestampdiff")
+
+
+def test_message_check_reads_no_schema(spark):
+    from base64 import b64encode
+
+    from lakefold.operators.records import with_message
+
+    # Made-up messages, whole and broken.
+    texts = {'{"data": {}, "metadata": {"a": 1}}': None, '{"data": [], "metadata": {}}': "not_object",
+             '{"data": {}}': "not_object", "[1]": "not_object", "null": "not_object", "{": "bad_json"}
+    cases = [(b64encode(t.encode()).decode(), reason) for t, reason in texts.items()]
+    cases += [(t, "bad_base64") for t in ("e30", "e30==", "e===", "=e30", "e30 ")]
+    checked = with_message(spark.createDataFrame(cases, "data string, expected string"))
+    assert "schemaOfVariant" not in plan(checked)
+    assert [r.reason for r in checked.collect()] == [reason for _, reason in cases]
