@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "rows")
 
 def null_violations(df: DataFrame, table: str, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per (row, column) holding NULL in a NOT NULL column, in one pass."""
+    # Spark moves this plain condition ahead of joins, so that rows without a NULL aren't shuffled.
+    missing = df.where(reduce(or_, [F.col(c).isNull() for c in columns]))
     tagged = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    return (df.select(key, F.explode(F.array_compact(tagged)).alias("column_name"))
+    return (missing.select(key, F.explode(F.array_compact(tagged)).alias("column_name"))
             .select(F.lit(table).alias("table_name"), F.col(key).alias("id"), "column_name"))
 
 

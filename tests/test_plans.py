@@ -103,6 +103,29 @@ def test_tasks_read_little_shuffled_data_unless_the_session_says_otherwise(spark
         spark.conf.unset(ADVISORY) if before is None else spark.conf.set(ADVISORY, before)
 
 
+def test_tasks_read_small_parts_of_files_unless_the_session_says_otherwise(spark):
+    from lakefold.session import apply_defaults
+
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size, None)
+    try:
+        spark.conf.unset(size)
+        apply_defaults(spark)
+        assert spark.conf.get(size) == "32m"
+        spark.conf.set(size, "64m")
+        apply_defaults(spark)
+        assert spark.conf.get(size) == "64m"
+    finally:
+        spark.conf.unset(size) if before is None else spark.conf.set(size, before)
+
+
+def test_null_check_drops_whole_snapshot_rows_at_the_scan(spark, small_dir):
+    from lakefold.plans.quality import check_not_null
+
+    scans = check_not_null(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Or(Or(IsNull(date),IsNull(type)),IsNull(amount))" in scans
+
+
 def test_late_records_are_found_before_the_shuffle(spark, small_dir):
     from lakefold.plans.activity import activity_late_arrivals
 
